@@ -1,0 +1,50 @@
+"""A latest-value table kept current by a stream, with exactly-once epochs.
+
+Each micro-batch writes the rows it changes into its own folder
+``epoch=<id>`` (replacing it if the batch is replayed after a failure), and
+the current table is the newest row per key across epochs, newest meaning
+the largest version column (an arrival time) or, for derived tables, the
+largest epoch.  Replays and restarts therefore never duplicate or lose a key,
+and the table does not depend on how the input was cut into batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class LatestLog:
+    def __init__(self, spark: SparkSession, path: str, key: list[str], version: str):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.version = version
+
+    def write(self, rows: DataFrame, epoch_id: int) -> None:
+        rows.withColumn("epoch", F.lit(int(epoch_id)).cast("long")).write.mode(
+            "overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        """The newest row per key (optionally only for the keys in ``keys``)."""
+        rows = self.rows()
+        if keys is not None:
+            rows = rows.join(keys, [k for k in keys.columns], "left_semi")
+        cols = [c for c in rows.columns if c not in self.key]
+        order = F.struct(F.col(self.version), F.col("epoch")) if self.version != "epoch" else F.col("epoch")
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*cols), order).alias("v"))
+        return latest.select(*self.key, "v.*")
+
+
+def stream_path(path: str) -> str:
+    """A file or folder path as a one-entry glob, which the file stream source accepts."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
