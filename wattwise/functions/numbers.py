@@ -60,3 +60,8 @@ def exceeds(x: Column, y: Column, rel: float = 1e-9) -> Column:
 def differs(x: Column, y: Column, rel: float = 1e-9) -> Column:
     """|x - y| > rel*max(1, |y|)."""
     return F.abs(x - y) > tol(y, rel)
+
+
+def positive_part(x: Column) -> Column:
+    """max(0, x), NULL when x is NULL (Spark's greatest would skip the NULL)."""
+    return F.when(x.isNotNull(), F.greatest(F.lit(0.0), x))

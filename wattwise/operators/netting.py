@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattwise.functions.numbers import positive_part
+
 
 def net_demand(series: DataFrame) -> DataFrame:
     """Demand less the sum of all supplies per (scenario_id, slot).
@@ -30,15 +32,15 @@ def market_position(net: DataFrame) -> DataFrame:
     """Split net demand into the shortage to serve and the surplus to store."""
     return net.select(
         "scenario_id", "slot",
-        F.greatest(F.lit(0.0), F.col("net_mwh")).alias("shortage_mwh"),
-        F.greatest(F.lit(0.0), -F.col("net_mwh")).alias("surplus_mwh"))
+        positive_part(F.col("net_mwh")).alias("shortage_mwh"),
+        positive_part(-F.col("net_mwh")).alias("surplus_mwh"))
 
 
 def no_storage_baseline(net: DataFrame) -> DataFrame:
     """Per scenario: shortage and surplus energy and hours with no storage at all."""
     d = F.col("net_mwh")
     return (net.groupBy("scenario_id")
-            .agg(F.sum(F.greatest(F.lit(0.0), d)).alias("shortage_mwh"),
-                 F.sum(F.greatest(F.lit(0.0), -d)).alias("surplus_mwh"),
+            .agg(F.sum(positive_part(d)).alias("shortage_mwh"),
+                 F.sum(positive_part(-d)).alias("surplus_mwh"),
                  F.count(F.when(d > 0, 1)).cast("int").alias("shortage_hours"),
                  F.count(F.when(d < 0, 1)).cast("int").alias("surplus_hours")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattwise.functions.numbers import tol
+from wattwise.functions.numbers import positive_part, tol
 from wattwise.operators.checks import status_expr
 
 SCHEDULE_KEY = ["scenario_id", "battery_id", "slot"]
@@ -133,8 +133,7 @@ def unserved_by_hour(schedule: DataFrame, net: DataFrame) -> DataFrame:
     return (net.join(scenarios, "scenario_id", "left_semi")
             .join(delivered, ["scenario_id", "slot"], "left")
             .select("scenario_id", "slot",
-                    F.greatest(F.lit(0.0), F.col("net_mwh")
-                               - F.coalesce("delivered", F.lit(0.0)))
+                    positive_part(F.col("net_mwh") - F.coalesce("delivered", F.lit(0.0)))
                     .alias("unserved_mwh")))
 
 
