@@ -23,12 +23,12 @@ def latest_readings(points: DataFrame) -> DataFrame:
     side, so resends and corrections of a hot key are combined before the
     shuffle.  Values are kept exactly as received (NULL, NaN, spikes).
     """
-    latest = (points
-              .groupBy(*SERIES_KEY)
-              .agg(F.max_by(F.struct("mwh", "received_at"), "received_at")
-                   .alias("v")))
-    return latest.select(*SERIES_KEY, F.col("v.mwh").alias("mwh"),
-                         F.col("v.received_at").alias("received_at"))
+    # Two fixed-width aggregates keep the plan on hash aggregation; rows
+    # equal in key and received_at are copies, so ties cannot disagree.
+    return (points
+            .groupBy(*SERIES_KEY)
+            .agg(F.max_by("mwh", "received_at").alias("mwh"),
+                 F.max("received_at").alias("received_at")))
 
 
 def series_from_text(series_text: DataFrame) -> DataFrame:
