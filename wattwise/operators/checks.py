@@ -42,11 +42,14 @@ def check_series(scenario_ids: DataFrame, series: DataFrame) -> DataFrame:
     Supplies are compared with the demand's length.  Series of scenarios not in
     ``scenario_ids`` are ignored.
     """
-    series = series.join(scenario_ids, "scenario_id", "left_semi")
+    # Aggregate first and restrict to the scenarios afterwards: a scenario
+    # holding a large share of all rows is then already reduced to one row per
+    # series before any join on scenario_id.
     per_series = (series.groupBy("scenario_id", "role", "source")
                   .agg(F.count(F.lit(1)).alias("length"),
                        F.count_distinct("slot").alias("distinct_slots"),
-                       F.min("slot").alias("lo"), F.max("slot").alias("hi")))
+                       F.min("slot").alias("lo"), F.max("slot").alias("hi"))
+                  .join(scenario_ids, "scenario_id", "left_semi"))
     demand = (per_series.where(F.col("role") == "demand")
               .groupBy("scenario_id").agg(F.max("length").alias("demand_length")))
     no_demand = _issue(scenario_ids.join(demand, "scenario_id", "left_anti"),
@@ -61,8 +64,8 @@ def check_series(scenario_ids: DataFrame, series: DataFrame) -> DataFrame:
                          | (F.col("distinct_slots") != F.col("length"))),
         "bad_slots", source="source", observed="length",
         allowed=F.col("hi") + 1)
-    bad_value = _issue(series.where(is_bad("mwh")), "bad_value",
-                       source="source", slot="slot")
+    bad_value = _issue(series.where(is_bad("mwh")).join(scenario_ids, "scenario_id", "left_semi"),
+                       "bad_value", source="source", slot="slot")
     return _union([no_demand, mismatch, bad_slots, bad_value])
 
 

@@ -50,7 +50,8 @@ def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
         issues = materialize(issues, f"{work_dir}/issues")
     valid = scenarios.select("scenario_id").join(
         issues.select("scenario_id"), "scenario_id", "left_anti")
-    net = net_demand(series.join(valid, "scenario_id", "left_semi"))
+    # Net first (one row per scenario and slot), then keep valid scenarios.
+    net = net_demand(series).join(valid, "scenario_id", "left_semi")
     limits = battery_limits(fleet.join(valid, "scenario_id", "left_semi"))
     return Prepared(scenarios, series, fleet, issues, valid, net, limits)
 
