@@ -42,13 +42,20 @@ def check_series(scenario_ids: DataFrame, series: DataFrame) -> DataFrame:
     Supplies are compared with the demand's length.  Series of scenarios not in
     ``scenario_ids`` are ignored.
     """
-    # Aggregate first and restrict to the scenarios afterwards: a scenario
-    # holding a large share of all rows is then already reduced to one row per
-    # series before any join on scenario_id.
-    per_series = (series.groupBy("scenario_id", "role", "source")
-                  .agg(F.count(F.lit(1)).alias("length"),
-                       F.count_distinct("slot").alias("distinct_slots"),
-                       F.min("slot").alias("lo"), F.max("slot").alias("hi"))
+    # One pass over the series: per slot first (map-side combined), then per
+    # series, carrying the slots of bad values along.  Restricting to the
+    # scenarios afterwards means a scenario holding a large share of all rows
+    # is already reduced to one row per series before any join on scenario_id.
+    per_slot = (series.groupBy("scenario_id", "role", "source", "slot")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count(F.when(is_bad("mwh"), 1)).alias("bad")))
+    per_series = (per_slot.groupBy("scenario_id", "role", "source")
+                  .agg(F.sum("rows").alias("length"),
+                       F.count(F.lit(1)).alias("distinct_slots"),
+                       F.min("slot").alias("lo"), F.max("slot").alias("hi"),
+                       F.flatten(F.collect_list(F.when(
+                           F.col("bad") > 0, F.array_repeat(F.col("slot"), F.col("bad").cast("int")))))
+                       .alias("bad_slots"))
                   .join(scenario_ids, "scenario_id", "left_semi"))
     demand = (per_series.where(F.col("role") == "demand")
               .groupBy("scenario_id").agg(F.max("length").alias("demand_length")))
@@ -64,7 +71,8 @@ def check_series(scenario_ids: DataFrame, series: DataFrame) -> DataFrame:
                          | (F.col("distinct_slots") != F.col("length"))),
         "bad_slots", source="source", observed="length",
         allowed=F.col("hi") + 1)
-    bad_value = _issue(series.where(is_bad("mwh")).join(scenario_ids, "scenario_id", "left_semi"),
+    bad_value = _issue(per_series.select("scenario_id", "source",
+                                         F.explode("bad_slots").alias("slot")),
                        "bad_value", source="source", slot="slot")
     return _union([no_demand, mismatch, bad_slots, bad_value])
 

@@ -35,9 +35,9 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Prepared:
-    """Read and check every input.  With ``work_dir``, the series, fleet and
-    issues are written there once, so that later stages read them instead of
-    re-parsing every channel."""
+    """Read and check every input.  With ``work_dir``, the series, fleet,
+    issues, valid scenarios, net demand and limits are written there once, so
+    that later stages read them instead of re-deriving them."""
     t = Tables(spark, data_dir)
     scenarios = t.scenarios
     series = all_series(t.series_points, t.series_text, t.load_files)
@@ -50,9 +50,14 @@ def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
         issues = materialize(issues, f"{work_dir}/issues")
     valid = scenarios.select("scenario_id").join(
         issues.select("scenario_id"), "scenario_id", "left_anti")
+    if work_dir:
+        valid = materialize(valid, f"{work_dir}/valid")
     # Net first (one row per scenario and slot), then keep valid scenarios.
     net = net_demand(series).join(valid, "scenario_id", "left_semi")
     limits = battery_limits(fleet.join(valid, "scenario_id", "left_semi"))
+    if work_dir:
+        net = materialize(net, f"{work_dir}/net")
+        limits = materialize(limits, f"{work_dir}/limits")
     return Prepared(scenarios, series, fleet, issues, valid, net, limits)
 
 
