@@ -93,3 +93,18 @@ def test_single_dispatch_stream_equals_batch(spark, sf001, split):
     points = set(pd.read_parquet(os.path.join(sf001, "series_points.parquet")).scenario_id)
     want = want[want.scenario_id.isin(points)]
     assert_same_rows(got, want[got.columns], ["scenario_id", "battery_id", "slot"], rel=1e-7)
+
+
+def test_snapshots_do_not_change_the_table(spark, sf001, split):
+    from wattwise.session import new_work_dir
+    from wattwise.streaming import log as log_module
+    out = new_work_dir(spark, "stream-compact")
+    old = log_module.COMPACT_EVERY
+    log_module.COMPACT_EVERY = 2
+    try:
+        got = stream_series_points(spark, split, out_dir=out, max_files=1).toPandas()
+    finally:
+        log_module.COMPACT_EVERY = old
+    assert os.path.isdir(os.path.join(out, "series", "snapshot"))
+    want = ingest.ingest_series_points(spark, sf001).toPandas()
+    assert_same_rows(got, want[got.columns], ["scenario_id", "role", "source", "slot"])

@@ -1,11 +1,16 @@
 """A latest-value table kept current by a stream, with exactly-once epochs.
 
 Each micro-batch writes the rows it changes into its own folder
-``epoch=<id>`` (replacing it if the batch is replayed after a failure), and
-the current table is the newest row per key across epochs, newest meaning
-the largest version column (an arrival time) or, for derived tables, the
-largest epoch.  Replays and restarts therefore never duplicate or lose a key,
-and the table does not depend on how the input was cut into batches.
+``log/epoch=<id>`` (replacing it if the batch is replayed after a failure),
+and the current table is the newest row per key, newest meaning the largest
+version column (an arrival time) or, for derived tables, the largest epoch.
+Replays and restarts therefore never duplicate or lose a key, and the table
+does not depend on how the input was cut into batches.
+
+Every ``compact_every`` epochs the current table is written as a snapshot
+``snapshot/upto=<id>``; readers then combine the newest complete snapshot
+with the epochs after it only (partition pruning skips the older ones), so
+the cost of a lookup stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -13,33 +18,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPACT_EVERY = 20
+
 
 class LatestLog:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], version: str):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], version: str,
+                 compact_every: int | None = None):
         self.spark = spark
         self.path = path
         self.key = key
         self.version = version
+        self.compact_every = compact_every or COMPACT_EVERY
 
-    def write(self, rows: DataFrame, epoch_id: int) -> None:
-        rows.withColumn("epoch", F.lit(int(epoch_id)).cast("long")).write.mode(
-            "overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+    # --- file-system helpers -------------------------------------------------
 
-    def exists(self) -> bool:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _numbered(self, folder: str, prefix: str, complete: bool = False) -> list[int]:
+        jvm, fs = self._fs()
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        if not fs.exists(base):
+            return []
+        out = []
+        for status in fs.listStatus(base):
+            name = status.getPath().getName()
+            if not name.startswith(prefix):
+                continue
+            if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(
+                    f"{self.path}/{folder}/{name}/_SUCCESS")):
+                continue
+            out.append(int(name[len(prefix):]))
+        return sorted(out)
+
+    # --- writing -------------------------------------------------------------
+
+    def write(self, rows: DataFrame, epoch_id: int) -> None:
+        epoch_id = int(epoch_id)
+        rows.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode(
+            "overwrite").parquet(f"{self.path}/log/epoch={epoch_id}")
+        snaps = self._numbered("snapshot", "upto=", complete=True)
+        last = snaps[-1] if snaps else -1
+        if epoch_id - last >= self.compact_every:
+            snapshot = self.current()
+            snapshot.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={epoch_id}")
+
+    # --- reading -------------------------------------------------------------
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """Newest complete snapshot plus every epoch after it."""
+        snaps = [s for s in self._numbered("snapshot", "upto=", complete=True)]
+        epochs = self._numbered("log", "epoch=")
+        upto = snaps[-1] if snaps else -1
+        log = (self.spark.read.parquet(f"{self.path}/log")
+               .where(F.col("epoch") > upto)) if epochs else None
+        if upto >= 0:
+            snap = self.spark.read.parquet(f"{self.path}/snapshot/upto={upto}")
+            return snap if log is None else snap.unionByName(log)
+        if log is None:
+            raise FileNotFoundError(f"nothing written under {self.path}")
+        return log
 
     def current(self, keys: DataFrame | None = None) -> DataFrame:
         """The newest row per key (optionally only for the keys in ``keys``)."""
         rows = self.rows()
         if keys is not None:
-            rows = rows.join(keys, [k for k in keys.columns], "left_semi")
+            rows = rows.join(keys, list(keys.columns), "left_semi")
         cols = [c for c in rows.columns if c not in self.key]
-        order = F.struct(F.col(self.version), F.col("epoch")) if self.version != "epoch" else F.col("epoch")
+        order = (F.struct(F.col(self.version), F.col("epoch")) if self.version != "epoch"
+                 else F.col("epoch"))
         latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*cols), order).alias("v"))
         return latest.select(*self.key, "v.*")
 
