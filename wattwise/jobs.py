@@ -52,6 +52,7 @@ JOBS = {
     "fleet_stored_energy": schedules.fleet_stored_energy,
     "audit_imported_schedules": schedules.audit_imported_schedules,
     "publish_reports": schedules.publish_reports,
+    "optimal_schedule_reports": schedules.optimal_schedule_reports,
     "import_solver_results": exchange.import_solver_results,
     "export_solution_documents": exchange.export_solution_documents,
     "solution_consistency": exchange.solution_consistency,

@@ -121,6 +121,21 @@ def audit_imported_schedules(spark: SparkSession, data_dir: str,
     return write_table(breaches, "breaches", out_dir)
 
 
+def _publish(spark, schedule, fleet, net, root):
+    views = {
+        "energy_history": R.energy_history(schedule, fleet).drop("capacity_mwh"),
+        "power_history": R.power_history(schedule),
+        "served_energy": R.served_energy(schedule, net),
+        "status_runs": R.status_runs(schedule),
+    }
+    rows = []
+    for name, df in views.items():
+        path = f"{root}/{name}"
+        written = write_table(df, name, path)
+        rows.append((name, path, written.count()))
+    return spark.createDataFrame(rows, "view string, path string, rows long")
+
+
 def publish_reports(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """Write the four report views of the stored schedules; return an index of them.
@@ -132,15 +147,20 @@ def publish_reports(spark: SparkSession, data_dir: str,
     """
     s = ScheduleInputs(spark, data_dir)
     root = out_dir or new_work_dir(spark, "reports")
-    views = {
-        "energy_history": R.energy_history(s.schedule, s.fleet).drop("capacity_mwh"),
-        "power_history": R.power_history(s.schedule),
-        "served_energy": R.served_energy(s.schedule, s.net),
-        "status_runs": R.status_runs(s.schedule),
-    }
-    rows = []
-    for name, df in views.items():
-        path = f"{root}/{name}"
-        written = write_table(df, name, path)
-        rows.append((name, path, written.count()))
-    return spark.createDataFrame(rows, "view string, path string, rows long")
+    return _publish(spark, s.schedule, s.fleet, s.net, root)
+
+
+def optimal_schedule_reports(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """The four report views of the optimal schedules the solve job found.
+
+    Solves every valid scenario, then writes stored energy, power, served
+    energy (against the validated net demand of all channels) and operating
+    periods of the stored optimal schedules; returns the index of the views.
+    """
+    from wattwise.plans.solve import solve
+    run = solve(spark, data_dir)
+    fleet = ScheduleInputs(spark, data_dir).fleet
+    net = spark.read.parquet(f"{run.prepared}/net").drop("bucket")
+    root = out_dir or new_work_dir(spark, "optimal_reports")
+    return _publish(spark, run.schedule(spark), fleet, net, root)
