@@ -47,8 +47,14 @@ def series_from_text(series_text: DataFrame) -> DataFrame:
                     F.col("tok").cast("double").alias("mwh")))
 
 
-# A comma that is outside double quotes: an even number of quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and its closing comma: a double-quoted field (which may hold
+# commas and doubled quotes) or any run of non-commas.  Applied to the line
+# with a comma appended, every field is matched exactly once, left to right.
+_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+
+
+def _fields(line):
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
 def _unquote(field):
@@ -78,11 +84,10 @@ def series_from_csv(load_files: DataFrame) -> DataFrame:
         F.filter(F.split(F.col("f.content"), r"\r\n|\n|\r"),
                  lambda x: F.trim(F.regexp_replace(x, r"[\s\p{Z}]", " ")) != "")
         .alias("lines"))
-    fields = F.split(F.col("line"), _FIELD_SPLIT)
+    fields = _fields(F.col("line"))
     with_header = lines.select(
         "scenario_id", "demand_column",
-        F.transform(F.split(F.element_at("lines", 1), _FIELD_SPLIT),
-                    _unquote).alias("header"),
+        F.transform(_fields(F.element_at("lines", 1)), _unquote).alias("header"),
         F.slice("lines", 2, 2 ** 30).alias("rows"))
     cells = (with_header
              .select("scenario_id", "demand_column", "header",
