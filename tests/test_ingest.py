@@ -88,8 +88,7 @@ def test_csv_odd_files(spark):
     # Made-up uploads: quoted names with commas and doubled quotes, mixed line
     # endings, blank lines, units, empty cells, short and long rows.
     content = ('demand,"wind, north","a ""b"""\r\n10,"2.5",1\n\n   \r12kW,,.5\r7,1\n1,2,3,4\n'
-               ' 12.5 ,-Infinity,1e3\n1"2,3"4,5,6
-')
+               ' 12.5 ,-Infinity,1e3\n1"2,3"4,5,6\n')
     older = "demand,x\n99,99\n"
     files = spark.createDataFrame(
         [(1, 5, "p", "demand", older, datetime(2025, 1, 1)),
