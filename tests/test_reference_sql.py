@@ -2,7 +2,7 @@
 
 import pytest
 
-from wattwise.plans import analysis, feeds, ingest, schedules
+from wattwise.plans import analysis, dispatch, feeds, ingest, schedules
 from wattwise.plans.sql import load
 
 from tests.compare import assert_same_rows, run_sql
@@ -32,6 +32,20 @@ JOBS = {
     "late_readings": (feeds.late_readings, ["scenario_id", "role", "source", "slot", "received_at"]),
     "reading_gaps": (feeds.reading_gaps, ["scenario_id", "role", "source", "gap_start"]),
     "reading_revisions": (feeds.reading_revisions, ["scenario_id", "role", "source", "slot"]),
+    "ingest_load_files": (ingest.ingest_load_files, ["scenario_id", "source", "slot"]),
+    "validate_scenarios": (ingest.validate_scenarios, None),
+    "unserved_without_storage": (analysis.unserved_without_storage, ["scenario_id"]),
+    "peak_net_demand": (analysis.peak_net_demand, ["scenario_id"]),
+    "net_demand_by_day": (analysis.net_demand_by_day, ["scenario_id", "day"]),
+    "scenario_inventory": (analysis.scenario_inventory, ["scenario_id"]),
+    "solve_single_battery_sites": (dispatch.solve_single_battery_sites, ["scenario_id"]),
+    "dispatch_single": (dispatch.dispatch_single, ["scenario_id", "battery_id", "slot"]),
+    "capacity_sweep": (dispatch.capacity_sweep, ["scenario_id", "k"]),
+    "first_unserved_hour": (dispatch.first_unserved_hour, ["scenario_id"]),
+    "longest_shortage_run": (dispatch.longest_shortage_run, ["scenario_id"]),
+    "daily_unserved": (dispatch.daily_unserved, ["scenario_id", "day"]),
+    "hour_of_day_profile": (dispatch.hour_of_day_profile, ["site_code", "hour_of_day"]),
+    "near_duplicate_sources": (feeds.near_duplicate_sources, ["scenario_id", "folded_name"]),
 }
 
 # The audit reports observed and allowed values that the rules leave open.
@@ -43,7 +57,7 @@ def test_matches_reference_sql(spark, sf01, name):
     job, key = JOBS[name]
     actual = job(spark, sf01).toPandas()
     expected = run_sql(sf01, load(name))
-    assert_same_rows(actual, expected[list(actual.columns)], key)
+    assert_same_rows(actual, expected[list(actual.columns)], key, rel=1e-7)
 
 
 def test_audit_matches_reference_sql(spark, sf01):
