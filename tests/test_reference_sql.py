@@ -2,7 +2,8 @@
 
 import pytest
 
-from wattwise.plans import analysis, dispatch, feeds, ingest, schedules
+from wattwise import streaming
+from wattwise.plans import analysis, dispatch, exchange, feeds, ingest, schedules
 from wattwise.plans.sql import load
 
 from tests.compare import assert_same_rows, run_sql
@@ -46,6 +47,20 @@ JOBS = {
     "daily_unserved": (dispatch.daily_unserved, ["scenario_id", "day"]),
     "hour_of_day_profile": (dispatch.hour_of_day_profile, ["site_code", "hour_of_day"]),
     "near_duplicate_sources": (feeds.near_duplicate_sources, ["scenario_id", "folded_name"]),
+    "import_solver_results": (exchange.import_solver_results, ["scenario_id", "battery_id", "slot"]),
+}
+
+# Streaming jobs end at the table their reference SQL states.
+STREAMS = {
+    "stream_series_points": (streaming.stream_series_points, "ingest_series_points",
+                             ["scenario_id", "role", "source", "slot"]),
+    "stream_net_demand": (streaming.stream_net_demand, "net_demand", ["scenario_id", "slot"]),
+    "stream_battery_edits": (streaming.stream_battery_edits, "ingest_battery_forms",
+                             ["scenario_id", "battery_id"]),
+    "stream_reading_issues": (streaming.stream_reading_issues, "reading_issues",
+                              ["scenario_id", "role", "source", "slot"]),
+    "stream_single_dispatch": (streaming.stream_single_dispatch, "points_single_dispatch",
+                               ["scenario_id", "battery_id", "slot"]),
 }
 
 # The audit reports observed and allowed values that the rules leave open.
@@ -64,3 +79,11 @@ def test_audit_matches_reference_sql(spark, sf01):
     actual = schedules.audit_imported_schedules(spark, sf01).select(*AUDIT_KEY).toPandas()
     expected = run_sql(sf01, load("audit_imported_schedules"))
     assert_same_rows(actual, expected[AUDIT_KEY], AUDIT_KEY)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_ends_at_reference_sql(spark, sf01, name):
+    job, sql_name, key = STREAMS[name]
+    actual = job(spark, sf01).toPandas()
+    expected = run_sql(sf01, load(sql_name))
+    assert_same_rows(actual, expected[list(actual.columns)], key, rel=1e-7)
