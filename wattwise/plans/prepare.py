@@ -34,10 +34,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Prepared:
+def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+            write_solve_inputs: bool = True) -> Prepared:
     """Read and check every input.  With ``work_dir``, the series, fleet,
     issues, valid scenarios, net demand and limits are written there once, so
-    that later stages read them instead of re-deriving them."""
+    that later stages read them instead of re-deriving them (net demand and
+    limits only with ``write_solve_inputs``, for callers that store their own
+    copies)."""
     t = Tables(spark, data_dir)
     scenarios = t.scenarios
     series = all_series(t.series_points, t.series_text, t.load_files)
@@ -55,7 +58,7 @@ def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     # Net first (one row per scenario and slot), then keep valid scenarios.
     net = net_demand(series).join(valid, "scenario_id", "left_semi")
     limits = battery_limits(fleet.join(valid, "scenario_id", "left_semi"))
-    if work_dir:
+    if work_dir and write_solve_inputs:
         net = materialize(net, f"{work_dir}/net")
         limits = materialize(limits, f"{work_dir}/limits")
     return Prepared(scenarios, series, fleet, issues, valid, net, limits)

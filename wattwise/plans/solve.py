@@ -73,7 +73,7 @@ def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool):
             break
     else:
         return
-    p = prepare(spark, data_dir, f"{run.prepared}/inputs")
+    p = prepare(spark, data_dir, f"{run.prepared}/inputs", write_solve_inputs=False)
     route = routing(p.limits, p.net).join(
         p.scenarios.select("scenario_id", "time_limit_s"), "scenario_id")
     if not use_time_limits:

@@ -117,3 +117,20 @@ def all_series(points: DataFrame, series_text: DataFrame,
                          .withColumn("channel", F.lit("text")))
             .unionByName(series_from_csv(load_files)
                          .withColumn("channel", F.lit("csv"))))
+
+
+def series_names(points: DataFrame, series_text: DataFrame,
+                 load_files: DataFrame) -> DataFrame:
+    """Distinct (scenario_id, role, source) of every channel, without reading values.
+
+    Readings contribute their keys directly (a map-side combined distinct);
+    typed text contributes every series with at least one number in its
+    latest submission; uploads contribute the header names of their latest
+    file when it has at least one data line.
+    """
+    from_points = points.select("scenario_id", "role", "source").distinct()
+    from_text = (series_from_text(series_text).where(F.col("slot") == 0)
+                 .select("scenario_id", "role", "source"))
+    from_csv = (series_from_csv(load_files).where(F.col("slot") == 0)
+                .select("scenario_id", "role", "source").distinct())
+    return from_points.unionByName(from_text).unionByName(from_csv)
