@@ -142,3 +142,15 @@ def test_form_fields(spark):
                 assert pd.isna(row[col])
             else:
                 assert row[col] == want
+
+
+def test_csv_files_on_storage(spark, tmp_path):
+    from wattwise.sources.series import read_series_csv
+    # Made-up load files for two scenarios, laid out in scenario_id= folders.
+    for sid, text in ((11, "load,pv\n5,1\n6,2\n"), (12, 'load,"wind, a"\r\n3,\r\n4,1\r\n')):
+        folder = tmp_path / f"scenario_id={sid}"
+        folder.mkdir()
+        (folder / "upload.csv").write_text(text, newline="")
+    got = read_series_csv(spark, str(tmp_path), "load").toPandas()
+    rows = csv_rows(11, "load", "load,pv\n5,1\n6,2\n") + csv_rows(12, "load", 'load,"wind, a"\r\n3,\r\n4,1\r\n')
+    _assert_same(got, _frame(rows))

@@ -134,3 +134,24 @@ def series_names(points: DataFrame, series_text: DataFrame,
     from_csv = (series_from_csv(load_files).where(F.col("slot") == 0)
                 .select("scenario_id", "role", "source").distinct())
     return from_points.unionByName(from_text).unionByName(from_csv)
+
+
+def read_series_csv(spark, path: str, demand_column: str) -> DataFrame:
+    """Series from load CSV files on storage, one file per scenario.
+
+    Each file is read whole (its line order is the time order) from a
+    ``scenario_id=<id>`` folder under ``path``; the column named
+    ``demand_column`` is the demand and every other column a supply.  A folder
+    with several files keeps the most recently modified one.
+    """
+    # The scenario_id= folders are discovered as a partition column.
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("value").alias("content"),
+                     F.col("scenario_id").cast("long").alias("scenario_id"),
+                     F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_modification_time").alias("uploaded_at"))
+             .where(F.col("scenario_id").isNotNull())
+             .select(F.xxhash64("path").alias("file_id"), "scenario_id", "path",
+                     F.lit(demand_column).alias("demand_column"), "content",
+                     F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at")))
+    return series_from_csv(files)
