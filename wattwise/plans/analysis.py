@@ -99,6 +99,7 @@ def top_unserved_scenarios(spark: SparkSession, data_dir: str, top: int = 10) ->
             .orderBy(F.col("unserved_mwh").desc(), F.col("scenario_id").asc())
             .limit(top))
     from pyspark.sql import Window
+    # The window runs over the at most ``top`` rows kept above.
     ranked = best.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("unserved_mwh").desc(), F.col("scenario_id").asc())).cast("int"))
     return (ranked.join(t.scenarios.select("scenario_id", "site_code"), "scenario_id", "left")
