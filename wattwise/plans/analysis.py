@@ -98,10 +98,11 @@ def top_unserved_scenarios(spark: SparkSession, data_dir: str, top: int = 10) ->
     best = (outcome.where(F.col("status") == "optimal")
             .orderBy(F.col("unserved_mwh").desc(), F.col("scenario_id").asc())
             .limit(top))
-    from pyspark.sql import Window
-    # The window runs over the at most ``top`` rows kept above.
-    ranked = best.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("unserved_mwh").desc(), F.col("scenario_id").asc())).cast("int"))
+    # Rank the at most ``top`` rows kept above: sort them as one small array.
+    ranked = (best.agg(F.array_sort(F.collect_list(F.struct(
+        (-F.col("unserved_mwh")).alias("neg"), "scenario_id", "unserved_mwh"))).alias("r"))
+        .select(F.posexplode("r").alias("i", "r"))
+        .select((F.col("i") + 1).cast("int").alias("rank"), "r.scenario_id", "r.unserved_mwh"))
     return (ranked.join(t.scenarios.select("scenario_id", "site_code"), "scenario_id", "left")
             .select("rank", "scenario_id", "site_code", "unserved_mwh"))
 
