@@ -86,3 +86,15 @@ def test_resume_skips_finished_chunks(spark, sf001, monkeypatch):
     again = resumed.outcome(spark).toPandas().sort_values("scenario_id")
     assert list(fresh.scenario_id) == list(again.scenario_id)
     assert np.allclose(fresh.unserved_mwh.fillna(-1), again.unserved_mwh.fillna(-1), rtol=1e-9)
+
+
+def test_reports_reuse_a_stored_run(spark, sf001, run):
+    from wattwise.plans import analysis
+    summary = analysis.solve_status_summary(spark, sf001, solve_dir=run.root).toPandas()
+    outcome = run.outcome(spark).toPandas()
+    optimal = summary[summary.status == "optimal"].iloc[0]
+    assert optimal.scenarios == (outcome.status == "optimal").sum()
+    assert optimal.unserved_mwh == pytest.approx(outcome.unserved_mwh.sum(), rel=1e-9)
+    top = analysis.top_unserved_scenarios(spark, sf001, solve_dir=run.root).toPandas()
+    assert list(top["rank"]) == list(range(1, len(top) + 1))
+    assert list(top.unserved_mwh) == sorted(top.unserved_mwh, reverse=True)

@@ -86,14 +86,16 @@ def net_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- on the solve outcome ---------------------------------------------------
 
-def _outcome(spark, data_dir):
-    run = solve(spark, data_dir)
+def _outcome(spark, data_dir, solve_dir=None):
+    """The solve run's outcome; ``solve_dir`` reuses (or resumes) a stored run."""
+    run = solve(spark, data_dir, out_dir=solve_dir)
     return run, run.outcome(spark)
 
 
-def top_unserved_scenarios(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_unserved_scenarios(spark: SparkSession, data_dir: str, top: int = 10,
+                           solve_dir: str | None = None) -> DataFrame:
     """The ``top`` scenarios with the most unserved demand after optimal dispatch."""
-    _, outcome = _outcome(spark, data_dir)
+    _, outcome = _outcome(spark, data_dir, solve_dir)
     t = Tables(spark, data_dir)
     best = (outcome.where(F.col("status") == "optimal")
             .orderBy(F.col("unserved_mwh").desc(), F.col("scenario_id").asc())
@@ -117,16 +119,18 @@ def _status_per_scenario(spark, data_dir, outcome):
                     "unserved_mwh"))
 
 
-def solve_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def solve_status_summary(spark: SparkSession, data_dir: str,
+                         solve_dir: str | None = None) -> DataFrame:
     """Scenario count and total unserved energy per solve outcome, invalid included."""
-    _, outcome = _outcome(spark, data_dir)
+    _, outcome = _outcome(spark, data_dir, solve_dir)
     return (_status_per_scenario(spark, data_dir, outcome).groupBy("status")
             .agg(F.count(F.lit(1)).alias("scenarios"), F.sum("unserved_mwh").alias("unserved_mwh")))
 
 
-def unserved_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def unserved_distribution(spark: SparkSession, data_dir: str,
+                          solve_dir: str | None = None) -> DataFrame:
     """Approximate deciles of optimal unserved energy across solved scenarios."""
-    _, outcome = _outcome(spark, data_dir)
+    _, outcome = _outcome(spark, data_dir, solve_dir)
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     agg = (outcome.where(F.col("status") == "optimal")
            .agg(F.percentile_approx("unserved_mwh", qs, QUANTILE_ACCURACY).alias("v"),
@@ -137,9 +141,10 @@ def unserved_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                     "value_mwh"))
 
 
-def storage_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+def storage_benefit(spark: SparkSession, data_dir: str,
+                    solve_dir: str | None = None) -> DataFrame:
     """Unserved demand each optimal scenario's fleet avoids, against no storage."""
-    run, outcome = _outcome(spark, data_dir)
+    run, outcome = _outcome(spark, data_dir, solve_dir)
     net = spark.read.parquet(f"{run.prepared}/net").drop("bucket")
     base = no_storage_baseline(net).select("scenario_id", F.col("shortage_mwh").alias("baseline_mwh"))
     b, o = F.col("baseline_mwh"), F.col("unserved_mwh")
@@ -149,9 +154,10 @@ def storage_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(b != 0, (b - o) / b).alias("avoided_share")))
 
 
-def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_summary(spark: SparkSession, data_dir: str,
+                 solve_dir: str | None = None) -> DataFrame:
     """Per site: scenarios, valid, optimal, shortage before and unserved after storage."""
-    run, outcome = _outcome(spark, data_dir)
+    run, outcome = _outcome(spark, data_dir, solve_dir)
     net = spark.read.parquet(f"{run.prepared}/net").drop("bucket")
     base = no_storage_baseline(net).select("scenario_id", "shortage_mwh")
     per = _status_per_scenario(spark, data_dir, outcome).join(base, "scenario_id", "left")
@@ -203,13 +209,14 @@ def _without_one(batches):
             yield pd.DataFrame(rows, columns=["scenario_id", "battery_id", "without_mwh"])
 
 
-def battery_marginal_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def battery_marginal_value(spark: SparkSession, data_dir: str,
+                           solve_dir: str | None = None) -> DataFrame:
     """Extra unserved demand if each battery of an optimal fleet were removed.
 
     Each (scenario, removed battery) pair is its own problem row, so a fleet's
     re-solves spread over tasks.
     """
-    run, outcome = _outcome(spark, data_dir)
+    run, outcome = _outcome(spark, data_dir, solve_dir)
     fleets = outcome.where((F.col("status") == "optimal") & (F.col("n_batteries") >= 2))
     net = (spark.read.parquet(f"{run.prepared}/net").drop("bucket")
            .join(fleets, "scenario_id", "left_semi"))

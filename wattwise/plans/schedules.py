@@ -151,7 +151,8 @@ def publish_reports(spark: SparkSession, data_dir: str,
 
 
 def optimal_schedule_reports(spark: SparkSession, data_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None,
+                             solve_dir: str | None = None) -> DataFrame:
     """The four report views of the optimal schedules the solve job found.
 
     Solves every valid scenario, then writes stored energy, power, served
@@ -159,7 +160,7 @@ def optimal_schedule_reports(spark: SparkSession, data_dir: str,
     periods of the stored optimal schedules; returns the index of the views.
     """
     from wattwise.plans.solve import solve
-    run = solve(spark, data_dir)
+    run = solve(spark, data_dir, out_dir=solve_dir)
     fleet = ScheduleInputs(spark, data_dir).fleet
     net = spark.read.parquet(f"{run.prepared}/net").drop("bucket")
     root = out_dir or new_work_dir(spark, "optimal_reports")
