@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.operators.checks import validate
 from wattwise.plans.common import write_table
 from wattwise.sources.batteries import BATTERY_COLUMNS, fleet_table, latest_forms
-from wattwise.sources.series import (all_series, latest_readings, series_from_csv,
-                                     series_from_text)
+from wattwise.sources.series import latest_readings, series_from_csv, series_from_text
 from wattwise.sources.tables import Tables
 
 
@@ -53,19 +51,17 @@ def validate_scenarios(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Every issue of every scenario; invalid scenarios are quarantined.
 
-    Writes three tables under ``out_dir``: ``issues``, ``quarantine`` (the
-    invalid scenarios with their rules) and ``valid`` (the solve input's
-    scenario ids).  Returns the issues.
+    Writes under ``out_dir``: ``issues``, ``quarantine`` (the invalid
+    scenarios with their rules) and ``valid`` (the solve input's scenario
+    ids), beside the parsed ``series`` and ``fleet``.  Returns the issues.
     """
+    from wattwise.plans.prepare import prepare
     from wattwise.session import new_work_dir
-    t = Tables(spark, data_dir)
     root = out_dir or new_work_dir(spark, "validate")
-    series = all_series(t.series_points, t.series_text, t.load_files).drop("channel")
-    fleet = fleet_table(t.battery_forms, t.battery_ratings).drop("origin")
-    issues = write_table(validate(t.scenarios, series, fleet), "issues", f"{root}/issues")
-    quarantine = (issues.groupBy("scenario_id")
+    # The series of all channels are parsed once and written, then checked;
+    # the run folder also receives the series, fleet and valid-scenario tables.
+    p = prepare(spark, data_dir, root, write_solve_inputs=False)
+    quarantine = (p.issues.groupBy("scenario_id")
                   .agg(F.array_sort(F.collect_set("rule")).alias("rules")))
     write_table(quarantine, "quarantine", f"{root}/quarantine")
-    write_table(t.scenarios.select("scenario_id").join(quarantine, "scenario_id", "left_anti"),
-                "valid", f"{root}/valid")
-    return issues
+    return p.issues
