@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattwise.operators import reports as R
 from wattwise.operators.checks import audit_schedule, status_mismatch as _status_mismatch
