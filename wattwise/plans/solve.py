@@ -135,8 +135,15 @@ def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     run = SolveRun(out_dir or new_work_dir(spark, "solve"))
     _write_prepared(spark, data_dir, run, use_time_limits)
-    n_valid = spark.read.parquet(f"{run.prepared}/routing").count()
-    chunks = max(1, min(BUCKETS, math.ceil(n_valid / scenarios_per_chunk)))
+    # The chunking is fixed by the first attempt, so a resumed run keeps the
+    # same chunk boundaries whatever it is called with.
+    plan_path = f"{run.root}/chunks"
+    if not _done(spark, plan_path):
+        n_valid = spark.read.parquet(f"{run.prepared}/routing").count()
+        chunks = max(1, min(BUCKETS, math.ceil(n_valid / scenarios_per_chunk)))
+        spark.createDataFrame([(chunks,)], "chunks int").coalesce(1).write.mode(
+            "overwrite").parquet(plan_path)
+    chunks = spark.read.parquet(plan_path).first()["chunks"]
     for k in range(chunks):
         lo, hi = (k * BUCKETS) // chunks, ((k + 1) * BUCKETS) // chunks
         if _done(spark, f"{run.outcome_path}/chunk={k}"):
