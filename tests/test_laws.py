@@ -68,3 +68,31 @@ def test_minimum_capacity_meets_the_target(spark, sf001):
     hit = found.dropna(subset=["k_found"])
     assert (hit.unserved_mwh <= hit.target_mwh + 1e-9 * np.maximum(1, hit.target_mwh)).all()
     assert ((hit.k_found > 0) & (hit.k_found <= 64)).all()
+
+
+def test_minimum_capacity_is_within_one_percent_of_the_smallest(spark, sf001):
+    from wattwise.operators.lp import single_rule as rule
+    from wattwise.plans.dispatch import SolveInputs
+    found = dispatch.minimum_capacity_for_target(spark, sf001).toPandas().set_index("scenario_id")
+    s = SolveInputs(spark, sf001)
+    net = s.p.net.toPandas()
+    limits = s.single_limits().toPandas().set_index("scenario_id")
+
+    def u(D, lim, k):
+        _, _, dis = rule(D, lim.capacity_mwh * k, lim.initial_mwh * k, lim.max_charge_mw * k,
+                         lim.max_discharge_mw * k, lim.efficiency)
+        return np.maximum(0, D - dis).sum()
+
+    for sid, row in found.iterrows():
+        D = net[net.scenario_id == sid].sort_values("slot").net_mwh.to_numpy()
+        lim = limits.loc[sid]
+        meets = lambda k: u(D, lim, k) <= row.target_mwh + 1e-9 * max(1, row.target_mwh)
+        if pd.isna(row.k_found):
+            assert not meets(64.0)
+            continue
+        lo, hi = 0.0, 64.0          # bisection for the smallest scale that meets the target
+        for _ in range(60):
+            mid = (lo + hi) / 2
+            lo, hi = (lo, mid) if meets(mid) else (mid, hi)
+        assert meets(row.k_found)
+        assert row.k_found <= 1.01 * hi + 0.001
