@@ -16,7 +16,7 @@ from wattwise.operators.limits import battery_limits
 from wattwise.operators.netting import net_demand
 from wattwise.operators.single import single_rule
 from wattwise.plans.prepare import routing
-from wattwise.schemas import BATTERY_FORMS, SCHEDULE_COLUMNS, SERIES_POINTS
+from wattwise.schemas import BATTERY_FORMS, SCHEDULE, SCHEDULE_COLUMNS, SERIES_POINTS
 from wattwise.session import new_work_dir
 from wattwise.sources.batteries import BATTERY_COLUMNS, fleet_table, latest_forms
 from wattwise.sources.series import SERIES_KEY, latest_readings
@@ -128,12 +128,13 @@ def stream_single_dispatch(spark: SparkSession, data_dir: str, out_dir: str | No
                            max_files: int = 1) -> DataFrame:
     """Dispatch single-battery scenarios as their readings arrive.
 
-    Per-scenario state is the scenario's current series (the series log).  A
-    batch re-settles every scenario it touched from its current readings: the
-    single rule only looks back, so the re-settled schedule is final for every
-    slot whose readings are final, and a late correction re-settles the slots
-    after it.  Each touched scenario's schedule is replaced as a whole (or
-    removed, when it is no longer valid, single-battery and feasible).
+    Per-scenario state is the scenario's current series (the series log) and
+    its settled schedule (the schedule log).  The single rule only looks back,
+    so a batch keeps every settled slot before the earliest slot it touched
+    and re-settles from there, starting from the settled energy at that
+    instant; a late correction therefore re-settles its slot and every later
+    one.  A scenario that is not (or no longer) valid, single-battery and
+    feasible has no rows.
     """
     root = out_dir or new_work_dir(spark, "stream_dispatch")
     series = _series_log(spark, root)
@@ -141,27 +142,52 @@ def stream_single_dispatch(spark: SparkSession, data_dir: str, out_dir: str | No
     scenarios = read_table(spark, data_dir, "scenarios")
     fleet = fleet_table(read_table(spark, data_dir, "battery_forms"),
                         read_table(spark, data_dir, "battery_ratings")).drop("origin")
+    row_fields = SCHEDULE_COLUMNS[1:]
+
+    def settled(ids: DataFrame) -> DataFrame:
+        """Settled schedule rows of the scenarios in ``ids``, one per slot."""
+        if not sched.exists():
+            return spark.createDataFrame([], SCHEDULE)
+        return (sched.current(ids).where(F.col("rows").isNotNull())
+                .select("scenario_id", F.explode("rows").alias("r"))
+                .select("scenario_id", *[F.col(f"r.{c}").alias(c) for c in row_fields]))
 
     def handle(batch: DataFrame, epoch_id: int):
         series.write(latest_readings(batch), epoch_id)
-        touched = batch.select("scenario_id").distinct()
-        cur = series.current(touched).drop("received_at", "epoch")
-        scen = scenarios.join(touched, "scenario_id", "left_semi")
-        flt = fleet.join(touched, "scenario_id", "left_semi")
+        touched = batch.groupBy("scenario_id").agg(F.min("slot").alias("from_slot"))
+        ids = touched.select("scenario_id")
+        cur = series.current(ids).drop("received_at", "epoch")
+        scen = scenarios.join(ids, "scenario_id", "left_semi")
+        flt = fleet.join(ids, "scenario_id", "left_semi")
         issues = validate(scen, cur, flt)
         valid = scen.select("scenario_id").join(issues, "scenario_id", "left_anti")
         net = net_demand(cur.join(valid, "scenario_id", "left_semi"))
         limits = battery_limits(flt.join(valid, "scenario_id", "left_semi"))
         route = routing(limits, net)
         ones = route.where((F.col("n_batteries") == 1) & F.col("feasible")).select("scenario_id")
-        lim1 = limits.join(ones, "scenario_id", "left_semi")
-        rows = (single_rule(net.join(lim1, "scenario_id"), ["scenario_id"])
-                .join(lim1.select("scenario_id", "battery_id"), "scenario_id")
-                .select(*SCHEDULE_COLUMNS))
-        per_scenario = (rows.groupBy("scenario_id")
-                        .agg(F.collect_list(F.struct(*SCHEDULE_COLUMNS[1:])).alias("rows")))
-        state = touched.join(per_scenario, "scenario_id", "left")
-        sched.write(state, epoch_id)
+        before = settled(ids).join(ones, "scenario_id", "left_semi")
+        # Resume at the earliest touched slot when the slot before it is settled.
+        resume = (touched.join(before.select("scenario_id", "slot", "end_mwh"),
+                               (touched.scenario_id == before.scenario_id)
+                               & (before.slot == touched.from_slot - 1))
+                  .select(touched.scenario_id, "from_slot", F.col("end_mwh").alias("resume_mwh")))
+        start = (ones.join(resume, "scenario_id", "left")
+                 .select("scenario_id", F.coalesce("from_slot", F.lit(0)).alias("from_slot"),
+                         "resume_mwh"))
+        kept = (before.join(start, "scenario_id")
+                .where(F.col("slot") < F.col("from_slot")).select(*SCHEDULE_COLUMNS))
+        lim1 = (limits.join(start, "scenario_id")
+                .withColumn("initial_mwh", F.coalesce("resume_mwh", "initial_mwh")))
+        steps = (net.join(start.select("scenario_id", "from_slot"), "scenario_id")
+                 .where(F.col("slot") >= F.col("from_slot")).drop("from_slot")
+                 .join(lim1.drop("from_slot", "resume_mwh", "battery_id"), "scenario_id"))
+        fresh = (single_rule(steps, ["scenario_id"])
+                 .join(lim1.select("scenario_id", "battery_id"), "scenario_id")
+                 .select(*SCHEDULE_COLUMNS))
+        per_scenario = (kept.unionByName(fresh).groupBy("scenario_id")
+                        .agg(F.array_sort(F.collect_list(F.struct(*row_fields[1:2], *row_fields[:1],
+                                                                   *row_fields[2:]))).alias("rows")))
+        sched.write(ids.join(per_scenario, "scenario_id", "left"), epoch_id)
 
     _run(spark, _points_stream(spark, data_dir, max_files), handle, root)
     return (sched.current().where(F.col("rows").isNotNull())

@@ -67,6 +67,10 @@ class LatestLog:
 
     # --- reading -------------------------------------------------------------
 
+    def exists(self) -> bool:
+        """Whether any epoch has been written yet."""
+        return bool(self._numbered("log", "epoch="))
+
     def rows(self) -> DataFrame:
         """Newest complete snapshot plus every epoch after it."""
         snaps = [s for s in self._numbered("snapshot", "upto=", complete=True)]
