@@ -10,7 +10,7 @@ from wattwise.operators.fleet import dispatch_fleet as _dispatch_fleet
 from wattwise.operators.fleet import fleet_bounds as _fleet_bounds
 from wattwise.operators.netting import no_storage_baseline
 from wattwise.operators.single import PARAMS, single_rule, unserved_of
-from wattwise.plans.prepare import Prepared, prepare, routing
+from wattwise.plans.prepare import Prepared, materialize, prepare, routing
 from wattwise.schemas import SCHEDULE_COLUMNS
 from wattwise.session import new_work_dir
 
@@ -123,24 +123,27 @@ def minimum_capacity_for_target(spark: SparkSession, data_dir: str,
     net = net.join(base, "scenario_id", "left_semi")
     meets = F.col("unserved_mwh") <= F.col("target_mwh") + tol(F.col("target_mwh"))
 
-    def first_meeting(candidates: DataFrame) -> DataFrame:
+    def first_meeting(candidates: DataFrame, name: str) -> DataFrame:
+        """Smallest candidate scale per scenario that meets the target, written
+        out so that the next round starts from a short lineage."""
         u = unserved_at_scale(net, _scaled(limits.join(candidates, "scenario_id"),
                                            F.col("k_try")).drop("k_try"))
-        return (u.join(base, "scenario_id").where(meets)
-                .groupBy("scenario_id").agg(F.min("k").alias("k_hi")))
+        found = (u.join(base, "scenario_id").where(meets)
+                 .groupBy("scenario_id").agg(F.min("k").alias("k_hi")))
+        return materialize(found, f"{s.work}/{name}")
 
     grid1 = [max_scale * 2.0 ** -t for t in range(17)]
     c1 = base.select("scenario_id", F.explode(F.array(*[F.lit(k) for k in grid1])).alias("k_try"))
-    r1 = first_meeting(c1)
+    r1 = first_meeting(c1, "round1")
     c2 = r1.select("scenario_id", F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(16)),
         lambda t: F.col("k_hi") / 2 * F.pow(F.lit(2.0), t / 16))).alias("k_try"))
-    r2 = first_meeting(c2)
+    r2 = first_meeting(c2, "round2")
     c3 = r2.select("scenario_id", F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(5)),
         lambda t: F.col("k_hi") / F.pow(F.lit(2.0), F.lit(1 / 16)) * F.pow(F.lit(2.0), t / 80)))
         .alias("k_try"))
-    r3 = first_meeting(c3)
+    r3 = first_meeting(c3, "round3")
     # Scales below the smallest grid point already meet it within the slack.
     found = (r1.where(F.col("k_hi") <= grid1[-1] * (1 + 1e-12)).select("scenario_id", "k_hi")
              .unionByName(r3.join(r1.where(F.col("k_hi") > grid1[-1] * (1 + 1e-12)),
