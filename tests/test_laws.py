@@ -31,7 +31,10 @@ def test_rerun_replaces_rather_than_appends(spark, sf001):
 
 
 def _copy_with_more_supply(src: str) -> str:
-    """A copy of the tables where every readings-fed scenario gets one more supply."""
+    """A copy of the tables where every readings-fed scenario gets one more supply.
+
+    The added supply is made up for the test: 1.5 MWh every third hour.
+    """
     dest = tempfile.mkdtemp(prefix="more-supply-")
     for name in os.listdir(src):
         if name.endswith(".parquet") and name != "series_points.parquet":
