@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwise.operators.lp import solve_fleet
+from wattwise.operators.lp import cascade, replay, solve_fleet
 from wattwise.operators.single import single_rule, unserved_of
 
 BATTERY_FIELDS = ["battery_id", "capacity_mwh", "initial_mwh", "max_charge_mw",
@@ -61,7 +61,14 @@ def _solve_batches(batches):
             cols = [np.array([b[k] for b in bats], dtype=float) for k in BATTERY_FIELDS[1:]]
             limit = row.time_limit_s
             limit = float(limit) if limit is not None and not pd.isna(limit) and limit > 0 else None
-            A, P, H, status = solve_fleet(D, *cols, time_limit_s=limit)
+            try:
+                A, P, H, status = solve_fleet(D, *cols, time_limit_s=limit)
+            except (FloatingPointError, np.linalg.LinAlgError, ValueError):
+                # Limits the solver cannot work with (say, an infinite capacity
+                # typed into a form) must not stop the other scenarios: keep the
+                # fixed-order cascade, which is feasible, and say it is unproven.
+                A, P, H = replay(D, *cols, *cascade(D, *cols))
+                status = "time_limit"
             n, m = P.shape
             out.append(pd.DataFrame({
                 "scenario_id": np.full(n * m, row.scenario_id, dtype=np.int64),
