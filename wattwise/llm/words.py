@@ -39,7 +39,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n - 1) modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, SLICE_BYTES), base)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
