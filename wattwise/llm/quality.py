@@ -38,8 +38,8 @@ _CLASSES[65:91] = 5
 
 
 def measures(texts: pa.Array, telling: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """One row of numbers for each text; ``telling`` are hashes of words that
-    speak for and against the label."""
+    """One row of numbers for each text; ``telling`` are hashes of word beginnings
+    that speak for and against the label."""
     words = split_words(texts)
     data, at = text_bytes(texts)
     n_bytes, n = np.diff(at), len(texts)
@@ -57,7 +57,7 @@ def measures(texts: pa.Array, telling: tuple[np.ndarray, np.ndarray]) -> np.ndar
     _, first = np.unique(mix(words.hash + words.text.astype(np.uint64)), return_index=True)
     new = np.zeros(len(size), bool)
     new[first] = True
-    told = [np.bincount(words.text, np.isin(words.hash, x), n) for x in telling]
+    told = [np.bincount(words.text, np.isin(words.head, x), n) for x in telling]
     return np.column_stack([
         np.log1p(n_bytes), shares, share(size), share(size == 1), share(size > 15), share(last == 6), share(again), share(new),
         *told, *(x / count for x in told)]).astype(np.float32)
@@ -149,13 +149,13 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
     return model
 
 
-def _distinct_words(batches):
+def _distinct_heads(batches):
     for batch in batches:
         for i, j in slices(batch.column("text")):
             words = split_words(batch.column("text").slice(i, j - i))
-            _, first = np.unique(mix(words.hash + words.text.astype(np.uint64)), return_index=True)
+            _, first = np.unique(mix(words.head + words.text.astype(np.uint64)), return_index=True)
             label = batch.column("label").slice(i, j - i).to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(words.hash[first].view(np.int64)), pa.array(label[words.text[first]])],
+            yield pa.RecordBatch.from_arrays([pa.array(words.head[first].view(np.int64)), pa.array(label[words.text[first]])],
                                              ["word", "label"])
 
 
@@ -174,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on texts of ``docs`` with a label in ``labels`` (id, label 0 or 1).
 
     At most about ``sample_rows`` labels are used, chosen by a hash of the id.
-    Null ids and labels are left out.  Returns the model and its telling words.
+    Null ids and labels are left out.  Returns the model and its telling words
     """
     given = labels.toDF("id", "label").dropna().select("id", F.col("label").cast("int").alias("label"))
     share = min(1.0, sample_rows / max(given.count(), 1))
@@ -183,11 +183,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # The chosen labels are bounded by sample_rows.
     sample = stored(texts.join(F.broadcast(chosen), "id").select("text", "label"), "labelled")
     total, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    words = sample.mapInArrow(_distinct_words, "word long, label int").groupBy("word").agg(
+    words = sample.mapInArrow(_distinct_heads, "word long, label int").groupBy("word").agg(
         F.sum("label").alias("ones"), F.count("*").alias("n")).where(F.col("n") >= max(5, total // 400))
     odds = F.log((F.col("ones") + 0.5) / (F.col("n") - F.col("ones") + 0.5)) - float(np.log((ones + 0.5) / (total - ones + 0.5)))
+    weight = odds * F.sqrt("n")
     telling = tuple(
-        np.array([r["word"] for r in words.where(sign * odds > 1.5).orderBy((sign * odds).desc(), "word")
+        np.array([r["word"] for r in words.where((sign * odds > 1.5) & (sign * weight > 6)).orderBy((sign * weight).desc(), "word")
                   .limit(TELLING_WORDS).collect()], np.int64).view(np.uint64) for sign in (1, -1))
     rows = sample.mapInArrow(_measured(telling), "label int, x array<float>").toPandas()
     width = measures(pa.array([""]), telling).shape[1]

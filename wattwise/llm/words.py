@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+HEAD_BYTES = 6
 BLANKS = np.zeros(256, bool)
 BLANKS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -48,13 +49,15 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of ``n_texts`` texts: text number, byte span and hash of each."""
+    """The words of ``n_texts`` texts: text number, byte span and hash of each,
+    and the hash of its first HEAD_BYTES bytes."""
 
     data: np.ndarray
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    head: np.ndarray
     n_texts: int
 
     def counts(self) -> np.ndarray:
@@ -95,8 +98,9 @@ def split_words(texts: pa.Array) -> Words:
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
-    found = mix((sums[end] - sums[start]) * powers(_INVERSE, len(data) + 1)[start])
-    return Words(data, np.searchsorted(at, start, "right") - 1, start, end, found, len(texts))
+    back = powers(_INVERSE, len(data) + 1)[start]
+    whole, head = (mix((sums[x] - sums[start]) * back) for x in (end, np.minimum(end, start + HEAD_BYTES)))
+    return Words(data, np.searchsorted(at, start, "right") - 1, start, end, whole, head, len(texts))
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
