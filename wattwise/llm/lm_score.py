@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wattwise.llm.storage import stored, table
+from wattwise.llm.storage import discard, stored, table
 from wattwise.llm.words import Words, mix, slices, split_words
 
-DEPTH = 7
-BLOCK_BYTES = 16 << 20
+DEPTH = 5
+# Text, and distinct words, whose lists one task holds at a time.
+BLOCK_BYTES = 32 << 20
+BLOCK_WORDS = 400_000
 BLANK = 0x20
 # Ends every text: a line feed, which no word has, and the text's sign.
 END = 0x0A
@@ -145,24 +147,32 @@ def _windows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _window_lists(batches):
     """Words (id, word, count) as counts of the windows of their block."""
     numbers = _blocks()
-    for batch in batches:
-        if not len(batch):
-            continue
-        owner, windows = _windows(batch.column("word"))
+
+    def block(words: pa.Table):
+        owner, windows = _windows(words.column("word").combine_chunks())
         keys, part = np.unique(windows, return_inverse=True)
-        counts = np.bincount(part, batch.column("count").to_numpy()[owner].astype(float), len(keys))
-        sizes = np.bincount(owner, minlength=len(batch))
-        yield from _rows(next(numbers), {
-            "id": batch.column("id"), "parts": _list(part, sizes), "times": _list(np.ones(len(part)), sizes),
-        }, {"part": np.arange(len(keys)), "key": keys, "count": counts.astype(np.int64)})
+        counts = np.bincount(part, words.column("count").to_numpy()[owner].astype(float), len(keys))
+        sizes = np.bincount(owner, minlength=len(words))
+        return _rows(next(numbers), {"id": words.column("id").combine_chunks(), "parts": _list(part, sizes)},
+                     {"part": np.arange(len(keys)), "key": keys, "count": counts.astype(np.int64)})
+
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_WORDS:
+            yield from block(pa.Table.from_batches(waiting))
+            waiting = []
+    if sum(map(len, waiting)):
+        yield from block(pa.Table.from_batches(waiting))
 
 
 def _sums(values: list[str]):
-    """Add up the values of each member's parts."""
+    """Add up the values of each member's parts; without ``times`` each counts once."""
     def run(members: pa.Table, parts: pa.Table) -> pa.Table:
         place = np.argsort(parts.column("part").to_numpy())
         lists, times = (members.column(x).combine_chunks() for x in ("parts", "times"))
-        part, times = lists.flatten().to_numpy(), times.flatten().to_numpy()
+        part = lists.flatten().to_numpy()
+        times = np.ones(len(part)) if times.null_count else times.flatten().to_numpy()
         owner = np.repeat(np.arange(len(members)), np.diff(lists.offsets.to_numpy()))
         out = {"id": members.column("id"), "train": members.column("train"),
                "n": pa.array(np.bincount(owner, times, len(members)))}
@@ -238,8 +248,9 @@ def _subtree(group: pa.Table) -> pa.Table:
            for name, x in (("node", node), ("zeros", zeros), ("ones", ones), ("total", total))}})
 
 
-def _window_scores(windows: DataFrame) -> DataFrame:
-    """(key, score): log10 probability of each window's last byte after the others."""
+def _window_scores(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored trees, and (key, score): log10 probability of each window's last
+    byte after the others."""
     pair = F.shiftright("key", 8 * (DEPTH - 1))
     trees = stored(windows.groupBy(pair.alias("pair")).applyInArrow(
         _subtree, "key long, chances array<float>, last int, node double, zeros double, ones double, total double"), "trees")
@@ -267,7 +278,7 @@ def _window_scores(windows: DataFrame) -> DataFrame:
                 score += np.log10(p)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(score)], ["key", "score"])
 
-    return trees.where("key is not null").select("key", "chances").mapInArrow(run, "key long, score double")
+    return trees, trees.where("key is not null").select("key", "chances").mapInArrow(run, "key long, score double")
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -292,11 +303,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     total = total or 0
     windows = stored(words.mapInArrow(_window_lists, f"{MEMBERS}, {PARTS}"), "windows")
     counts = windows.where("part is not null").groupBy("key").agg(F.sum("count").alias("count"))
-    scores = _summed(windows, _window_scores(counts), ["score"]).select("id", "score")
+    trees, chances = _window_scores(counts)
+    scores = stored(_summed(windows, chances, ["score"]).select("id", "score"), "tree-scores")
+    discard(windows, trees)
     base = F.log10((F.col("seen") + 0.5) / (total + 0.5 * (known + 1)))
     values = words.join(scores, "id").join(tokens, "token").select(
-        F.col("id").alias("key"), (F.col("seen") > 0).cast("float").alias("known"), base.alias("base"), "score")
-    return _summed(lists, stored(values, "word-scores"), ["known", "base", "score"]).select(
+        F.col("id").alias("key"), (F.col("seen") > 0).cast("float").alias("known"), base.alias("base"),
+        F.col("score").cast("float").alias("score"))
+    values = stored(values, "word-scores")
+    discard(words, tokens, scores)
+    return _summed(lists, values, ["known", "base", "score"]).select(
         F.col("id").alias(id_col), "train", F.col("n").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), "score")

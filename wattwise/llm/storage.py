@@ -13,8 +13,18 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     Later uses neither recompute it nor depend on the executors that made it.
     """
     path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
+    back = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    back.stored_at = path
+    return back
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote, once nothing reads them any more."""
+    for frame in frames:
+        jvm = frame.sparkSession._jvm
+        path = jvm.org.apache.hadoop.fs.Path(frame.stored_at)
+        path.getFileSystem(frame.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
