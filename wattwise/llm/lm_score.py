@@ -29,8 +29,8 @@ from wattwise.llm.words import Words, mix, slices, split_words
 
 DEPTH = 5
 # Text, and distinct words, whose lists one task holds at a time.
-BLOCK_BYTES = 32 << 20
-BLOCK_WORDS = 400_000
+BLOCK_BYTES = 24 << 20
+BLOCK_WORDS = 250_000
 BLANK = 0x20
 # Ends every text: a line feed, which no word has, and the text's sign.
 END = 0x0A
