@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwise.functions.numbers import differs, exceeds, is_bad, is_missing, tol
+from wattwise.functions.numbers import differs, exceeds, is_bad, is_missing, positive_part, tol
 
 ISSUE_COLUMNS = ["scenario_id", "rule", "battery_id", "source", "slot",
                  "observed", "allowed"]
@@ -182,7 +182,7 @@ def audit_schedule(schedule: DataFrame, net: DataFrame, limits: DataFrame,
                     F.count(F.when(F.col("charge_mwh").isNull(), 1)).alias("n_null"))
                .where(F.col("n_null") == 0)
                .join(net, ["scenario_id", "slot"])
-               .withColumn("room", F.greatest(F.lit(0.0), -F.col("net_mwh")))
+               .withColumn("room", positive_part(-F.col("net_mwh")))
                .where(exceeds(F.col("charged"), F.col("room")))
                .select("scenario_id", F.lit("surplus_only").alias("rule"),
                        F.lit(None).cast("int").alias("battery_id"), "slot",

@@ -43,9 +43,10 @@ def _step_shift(d, E, I, O):
 def _flows(d, a, C, E, I, O):
     """(discharge, charge, end) of the single rule from stored energy ``a``."""
     dis = F.when(d > 0, F.least(O, d, a)).otherwise(F.lit(0.0))
-    ch = (F.when((d < 0) & (E > 0), F.least(I, -d, F.try_divide(C - a, E)))
+    # Rounding may leave ``a`` a little above C.
+    ch = (F.when((d < 0) & (E > 0), F.greatest(F.lit(0.0), F.least(I, -d, F.try_divide(C - a, E))))
           .otherwise(F.lit(0.0)))
-    return dis, ch, a + E * ch - dis
+    return dis, ch, F.least(C, a + E * ch - dis)
 
 
 def single_rule(steps: DataFrame, keys: list[str],

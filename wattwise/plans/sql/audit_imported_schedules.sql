@@ -69,6 +69,6 @@ surplus AS (
                count(*) FILTER (WHERE charge_mwh IS NULL) AS n_null
         FROM sched GROUP BY scenario_id, slot) c
   JOIN net n USING (scenario_id, slot)
-  WHERE c.n_null = 0
+  WHERE c.n_null = 0 AND n.net_mwh IS NOT NULL
     AND c.charged > greatest(0, -n.net_mwh) + 1e-9 * greatest(1, abs(greatest(0, -n.net_mwh))))
 SELECT * FROM per_row UNION ALL SELECT * FROM surplus

@@ -50,7 +50,7 @@ def series_from_text(series_text: DataFrame) -> DataFrame:
 # One field and its closing comma: a double-quoted field (which may hold
 # commas and doubled quotes) or any run of non-commas.  Applied to the line
 # with a comma appended, every field is matched exactly once, left to right.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 
 def _fields(line):
@@ -87,7 +87,7 @@ def series_from_csv(load_files: DataFrame) -> DataFrame:
     fields = _fields(F.col("line"))
     with_header = lines.select(
         "scenario_id", "demand_column",
-        F.transform(_fields(F.element_at("lines", 1)), _unquote).alias("header"),
+        F.transform(_fields(F.get("lines", F.lit(0))), _unquote).alias("header"),
         F.slice("lines", 2, 2 ** 30).alias("rows"))
     cells = (with_header
              .select("scenario_id", "demand_column", "header",
