@@ -210,6 +210,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
              .join(entries.select("rep", "v"), "rep").select(F.col("list").alias("own_list"), F.col("part").alias("own_part"), "rep", "v"))
     found = probes.groupBy("list", "part").cogroup(filed.groupBy("own_list", "own_part")).applyInArrow(
         _compared(wanted + 1), "query long, rep long, score double").groupBy("query", "rep").agg(F.max("score").alias("score"))
+    # An entry's own id is its smallest, so ids of further entries cannot come first.
+    found = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "rep"))).where(
+        F.col("place") <= wanted + 1).drop("place")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     kept = (found.join(entries.select("rep", "ids"), "rep").select("query", "score", F.explode("ids").alias("id"))
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= wanted + 1).drop("place"))
