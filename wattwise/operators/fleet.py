@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwise.operators.lp import cascade, replay, solve_fleet
+from wattwise.operators.lp import solve_fleet
 from wattwise.operators.single import single_rule, unserved_of
 
 BATTERY_FIELDS = ["battery_id", "capacity_mwh", "initial_mwh", "max_charge_mw",
@@ -51,26 +51,17 @@ def fleet_problems(net: DataFrame, limits: DataFrame,
 
 
 def _solve_batches(batches):
+    """Schedules of the scenarios in ``batches``, handed on one scenario at a time."""
     for pdf in batches:
-        out = []
         for row in pdf.itertuples(index=False):
-            D = np.asarray(row.net, dtype=float)
             slots = np.asarray(row.slots, dtype=np.int32)
-            bats = list(row.batteries)
-            ids = np.array([b["battery_id"] for b in bats], dtype=np.int32)
-            cols = [np.array([b[k] for b in bats], dtype=float) for k in BATTERY_FIELDS[1:]]
+            ids = np.array([b["battery_id"] for b in row.batteries], dtype=np.int32)
+            limits = [np.array([b[k] for b in row.batteries], dtype=float) for k in BATTERY_FIELDS[1:]]
             limit = row.time_limit_s
             limit = float(limit) if limit is not None and not pd.isna(limit) and limit > 0 else None
-            try:
-                A, P, H, status = solve_fleet(D, *cols, time_limit_s=limit)
-            except (FloatingPointError, np.linalg.LinAlgError, ValueError):
-                # Limits the solver cannot work with (say, an infinite capacity
-                # typed into a form) must not stop the other scenarios: keep the
-                # fixed-order cascade, which is feasible, and say it is unproven.
-                A, P, H = replay(D, *cols, *cascade(D, *cols))
-                status = "time_limit"
+            A, P, H, status = solve_fleet(np.asarray(row.net, dtype=float), *limits, time_limit_s=limit)
             n, m = P.shape
-            out.append(pd.DataFrame({
+            yield pd.DataFrame({
                 "scenario_id": np.full(n * m, row.scenario_id, dtype=np.int64),
                 "battery_id": np.tile(ids, n),
                 "slot": np.repeat(slots, m),
@@ -81,9 +72,7 @@ def _solve_batches(batches):
                 "charge_flag": (H.ravel() > 0).astype(float),
                 "discharge_flag": (P.ravel() > 0).astype(float),
                 "solve_status": status,
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+            })
 
 
 def dispatch_fleet(net: DataFrame, limits: DataFrame,
@@ -92,9 +81,10 @@ def dispatch_fleet(net: DataFrame, limits: DataFrame,
     """Jointly optimal schedule for each scenario's fleet, one row per battery and slot.
 
     Scenarios must be feasible (0 <= A0 <= C for every battery).  The column
-    ``solve_status`` is 'optimal', or 'time_limit' when the scenario's limit
-    ended the search first (the schedule is then the best one found, never
-    worse than the fixed-order cascade).
+    ``solve_status`` is 'optimal' when a bound proves the schedule, 'time_limit'
+    when the scenario's limit ended the search first, and 'unproven' when
+    rounding did (the schedule is then the best one found, never worse than the
+    fixed-order cascade).
     """
     problems = fleet_problems(net, limits, time_limits)
     if num_partitions is None:

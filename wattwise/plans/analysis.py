@@ -203,15 +203,16 @@ def _without_one(batches):
             D = np.asarray(r.net, dtype=float)
             keep = [b for b in r.batteries if b["battery_id"] != r.dropped]
             cols = [np.array([b[k] for b in keep], dtype=float) for k in fields]
-            _, P, _, _ = solve_fleet(D, *cols)
-            rows.append((r.scenario_id, r.dropped, unserved(D, P)))
+            _, P, _, status = solve_fleet(D, *cols)
+            rows.append((r.scenario_id, r.dropped, unserved(D, P) if status == "optimal" else None))
         if rows:
             yield pd.DataFrame(rows, columns=["scenario_id", "battery_id", "without_mwh"])
 
 
 def battery_marginal_value(spark: SparkSession, data_dir: str,
                            solve_dir: str | None = None) -> DataFrame:
-    """Extra unserved demand if each battery of an optimal fleet were removed.
+    """Extra unserved demand if each battery of an optimal fleet were removed
+    (NULL where the smaller fleet's optimum could not be proven).
 
     Each (scenario, removed battery) pair is its own problem row, so a fleet's
     re-solves spread over tasks.
