@@ -152,12 +152,12 @@ def _posted(centres: Centres, query: bool):
 
 
 def _compared(wanted: int):
-    """The best entries of a group for each of its queries."""
+    """One row for each query of a group: its best entries, as (-score, rep)."""
     def run(queries: pa.Table, entries: pa.Table) -> pa.Table:
-        out = {"query": [], "rep": [], "score": []}
+        ids, sizes, away, found = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
         if len(queries) and len(entries):
             v, reps = _matrix(entries.column("v")), entries.column("rep").to_numpy()
-            ids = queries.column("rep").to_numpy()
+            ids.append(queries.column("rep").to_numpy())
             for i in range(0, len(queries), 500):
                 scores = _matrix(queries.column("v").slice(i, 500)) @ v.T
                 if len(reps) > wanted:  # all entries that tie with the last wanted one stay
@@ -165,11 +165,12 @@ def _compared(wanted: int):
                 else:
                     keep = np.ones(scores.shape, bool)
                 row, place = np.nonzero(keep)
-                out["query"].append(ids[i:i + 500][row])
-                out["rep"].append(reps[place])
-                out["score"].append(scores[row, place])
-        kinds = {"query": np.int64, "rep": np.int64, "score": float}
-        return pa.table({k: np.concatenate(x).astype(kinds[k]) if x else np.zeros(0, kinds[k]) for k, x in out.items()})
+                sizes.append(keep.sum(axis=1))
+                away.append(-scores[row, place])
+                found.append(reps[place])
+        best = pa.StructArray.from_arrays([pa.array(np.concatenate(away)), pa.array(np.concatenate(found))], ["away", "rep"])
+        ends = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
+        return pa.table({"query": pa.array(np.concatenate(ids)), "best": pa.ListArray.from_arrays(ends, best)})
     return run
 
 
@@ -209,7 +210,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     filed = (posted.join(F.broadcast(groups), "list").withColumn("part", F.pmod(F.xxhash64("rep"), "groups"))
              .join(entries.select("rep", "v"), "rep").select(F.col("list").alias("own_list"), F.col("part").alias("own_part"), "rep", "v"))
     found = probes.groupBy("list", "part").cogroup(filed.groupBy("own_list", "own_part")).applyInArrow(
-        _compared(wanted + 1), "query long, rep long, score double").groupBy("query", "rep").agg(F.max("score").alias("score"))
+        _compared(wanted + 1), "query long, best array<struct<away: double, rep: long>>")
+    # A query reads at most BEAM lists, so its candidates fit in a row.  An entry is in at most COPIES lists.
+    found = (found.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, COPIES * (wanted + 1)).alias("best"))
+             .select("query", F.inline("best")).groupBy("query", "rep").agg((-F.min("away")).alias("score")))
     # An entry's own id is its smallest, so ids of further entries cannot come first.
     found = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "rep"))).where(
         F.col("place") <= wanted + 1).drop("place")
