@@ -76,45 +76,56 @@ def signs(words: Words) -> np.ndarray:
     return np.where(counts.any(axis=1), 0x80 + counts.argmax(axis=1), BLANK)
 
 
+def _distinct(words: Words, train: np.ndarray):
+    """The distinct words of some texts, each behind its text's sign, and the end of all texts.
+
+    Returns their hashes, letters and counts in training, then for every text its number
+    of distinct words, their places in that list and how often each occurs.
+    """
+    sign, n = signs(words), words.n_texts
+    owner = np.concatenate([words.text, np.arange(n)])
+    before = np.concatenate([sign[words.text], np.full(n, BLANK)]).astype(np.uint8)
+    ends = len(words.data) + 2 * np.arange(n)
+    data = np.concatenate([words.data, np.column_stack([np.full(n, END), sign]).ravel()]).astype(np.uint8)
+    start = np.concatenate([words.start, ends])
+    length = np.concatenate([words.end - words.start, np.full(n, 2)])
+    hashes = np.concatenate([mix(words.hash + sign[words.text].astype(np.uint64)), sign.astype(np.uint64)])
+    keys, first, part = np.unique(hashes, return_index=True, return_inverse=True)
+    counts = np.bincount(part, train[owner].astype(float), len(keys))
+    pairs, times = np.unique(owner * len(keys) + part, return_counts=True)
+    text, part = np.divmod(pairs, len(keys))
+    owner, place = _ragged(length[first] + 1)
+    letters = np.where(place, data[start[first][owner] + place - 1], before[first][owner])
+    offsets = np.concatenate([[0], np.cumsum(length[first] + 1)]).astype(np.int32)
+    listed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return keys, listed, counts, np.bincount(text, minlength=n), part, times
+
+
 def _word_lists(batches):
     """Texts (id, train, text) as counts of the words of their block."""
     numbers = _blocks()
     ids, train, found, size = [], [], [], 0
 
     def block():
-        docs = np.cumsum([0] + [w.n_texts for w in found])
-        starts = np.cumsum([0] + [len(w.data) for w in found])
-        sign = np.concatenate([signs(w) for w in found])
-        owner = np.concatenate([w.text + a for w, a in zip(found, docs)])
-        before = np.concatenate([sign[owner], np.full(docs[-1], BLANK)]).astype(np.uint8)
-        # The words of the texts, then the ends of all texts.
-        data = np.concatenate([w.data for w in found] + [np.column_stack([np.full(docs[-1], END), sign]).ravel()]).astype(np.uint8)
-        ends = starts[-1] + 2 * np.arange(docs[-1])
-        start = np.concatenate([w.start + a for w, a in zip(found, starts)] + [ends])
-        end = np.concatenate([w.end + a for w, a in zip(found, starts)] + [ends + 2])
-        hashes = np.concatenate([mix(np.concatenate([w.hash for w in found]) + sign[owner].astype(np.uint64)), sign.astype(np.uint64)])
-        owner = np.concatenate([owner, np.arange(docs[-1])])
-        keys, first, part = np.unique(hashes, return_index=True, return_inverse=True)
-        in_training = np.concatenate(train).astype(float)
-        counts = np.bincount(part, in_training[owner], len(keys))
-        pairs, times = np.unique(owner * (len(keys) + 1) + part, return_counts=True)
-        text, part = np.divmod(pairs, len(keys) + 1)
-        sizes = np.bincount(text, minlength=docs[-1])
-        length = (end - start)[first] + 1
-        owner, place = _ragged(length)
-        letters = np.where(place, data[start[first][owner] + place - 1], before[first][owner])
-        offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        keys, words, counts, sizes, parts, times = zip(*found)
+        shifts = np.cumsum([0] + [len(x) for x in keys])
+        keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        parts = same[np.concatenate([x + shift for x, shift in zip(parts, shifts)])]
+        counts = np.bincount(same, np.concatenate(counts), len(keys))
+        sizes = np.concatenate(sizes)
         return _rows(next(numbers), {
-            "id": pa.concat_arrays(ids), "train": np.concatenate(train), "parts": _list(part, sizes), "times": _list(times, sizes),
-        }, {"part": np.arange(len(keys)), "key": keys.view(np.int64), "word": words, "count": counts.astype(np.int64)})
+            "id": pa.concat_arrays(ids), "train": np.concatenate(train),
+            "parts": _list(parts, sizes), "times": _list(np.concatenate(times), sizes),
+        }, {"part": np.arange(len(keys)), "key": keys.view(np.int64), "word": pa.concat_arrays(words).take(pa.array(first)),
+            "count": counts.astype(np.int64)})
 
     for batch in batches:
         for i, j in slices(batch.column("text")):
             ids.append(batch.column("id").slice(i, j - i))
             train.append(batch.column("train").slice(i, j - i).to_numpy(zero_copy_only=False))
-            found.append(split_words(batch.column("text").slice(i, j - i)))
-            size += len(found[-1].data)
+            words = split_words(batch.column("text").slice(i, j - i))
+            found.append(_distinct(words, train[-1]))
+            size += len(words.data)
             if size >= BLOCK_BYTES:
                 yield from block()
                 ids, train, found, size = [], [], [], 0
