@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import wattwise.plans.solve as solve_job
 from wattwise.operators.checks import audit_schedule
 from wattwise.operators.lp import pooled_unserved, single_rule
+from wattwise.operators.single import hour_blocks
+from wattwise.plans import dispatch, prepare
 from wattwise.session import new_work_dir
 
 
@@ -98,3 +100,25 @@ def test_reports_reuse_a_stored_run(spark, sf001, run):
     top = analysis.top_unserved_scenarios(spark, sf001, solve_dir=run.root).toPandas()
     assert list(top["rank"]) == list(range(1, len(top) + 1))
     assert list(top.unserved_mwh) == sorted(top.unserved_mwh, reverse=True)
+
+
+def test_run_refuses_other_settings(spark, sf001, run):
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        solve_job.solve(spark, sf001, out_dir=run.root, use_time_limits=True)
+
+
+def test_jobs_share_prepared_inputs(spark, sf001, monkeypatch):
+    first = prepare.prepare(spark, sf001)
+    monkeypatch.setattr(prepare, "all_series", lambda *a: pytest.fail("channels were parsed again"))
+    again = prepare.prepare(spark, sf001)
+    assert again.net.inputFiles() == first.net.inputFiles()
+
+
+def test_sweep_shuffles_hours_before_scales_are_attached(spark, sf001):
+    """Between attaching the scales and folding the blocks nothing is dealt out again."""
+    blocks = hour_blocks(prepare.prepare(spark, sf001).net, ["scenario_id"])
+    limits = prepare.prepare(spark, sf001).limits.where("battery_id = 1")
+    scaled = dispatch._scaled(limits, F.explode(F.array(F.lit(1.0), F.lit(2.0))))
+    plan = dispatch.unserved_at_scale(blocks, scaled)._jdf.queryExecution().executedPlan().toString()
+    above_join = plan[:plan.index("Join")]
+    assert "Window" in above_join and "Exchange" not in above_join

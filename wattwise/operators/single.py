@@ -49,27 +49,17 @@ def _flows(d, a, C, E, I, O):
     return dis, ch, F.least(C, a + E * ch - dis)
 
 
-def single_rule(steps: DataFrame, keys: list[str],
-                block_slots: int = BLOCK_SLOTS) -> DataFrame:
-    """Apply the single-battery rule to every key's ordered slots.
+def hour_blocks(steps: DataFrame, keys: list[str], block_slots: int = BLOCK_SLOTS) -> DataFrame:
+    """(keys, block, items): every key's slots and net demand, ``block_slots`` to a row."""
+    return (steps.withColumn("block", F.floor(F.col("slot") / block_slots).cast("int"))
+            .groupBy(*keys, "block")
+            .agg(F.array_sort(F.collect_list(F.struct(
+                F.col("slot"), F.col("net_mwh").alias("d")))).alias("items")))
 
-    ``steps`` has the ``keys``, ``slot``, ``net_mwh`` (D) and the battery's
-    ``capacity_mwh`` (C), ``initial_mwh`` (A0), ``max_charge_mw`` (I),
-    ``max_discharge_mw`` (O) and ``efficiency`` (E), constant per key, with
-    0 <= A0 <= C.  Returns one row per key and slot with ``net_mwh`` and the
-    schedule columns ``start_mwh``, ``end_mwh``, ``charge_mwh``,
-    ``discharge_mwh``, ``charge_flag`` and ``discharge_flag``.
 
-    Shuffles: one on (keys, block) for the per-block arrays, one on the keys
-    for the tiny per-block triples.  No Python workers.
-    """
+def _opened(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Blocks, with the battery's parameters, and the energy stored as each one opens."""
     C, A0, I, O, E = (F.col(c) for c in PARAMS)
-    group = [*keys, *PARAMS]
-    blocks = (steps
-              .withColumn("block", F.floor(F.col("slot") / block_slots).cast("int"))
-              .groupBy(*group, "block")
-              .agg(F.array_sort(F.collect_list(F.struct(
-                  F.col("slot"), F.col("net_mwh").alias("d")))).alias("items")))
     # Fold the block to one clamp triple (s, lo, hi); identity is (0, -inf, inf).
     blocks = blocks.withColumn("triple", F.aggregate(
         "items",
@@ -86,9 +76,28 @@ def single_rule(steps: DataFrame, keys: list[str],
     blocks = blocks.withColumn(
         "before", F.array_sort(F.collect_list(
             F.struct(F.col("block"), F.col("triple"))).over(earlier)))
-    blocks = blocks.withColumn("opening", F.aggregate(
+    return blocks.withColumn("opening", F.aggregate(
         "before", A0,
         lambda a, t: _clamp(a + t["triple"]["s"], t["triple"]["lo"], t["triple"]["hi"])))
+
+
+def single_rule(steps: DataFrame, keys: list[str],
+                block_slots: int = BLOCK_SLOTS) -> DataFrame:
+    """Apply the single-battery rule to every key's ordered slots.
+
+    ``steps`` has the ``keys``, ``slot``, ``net_mwh`` (D) and the battery's
+    ``capacity_mwh`` (C), ``initial_mwh`` (A0), ``max_charge_mw`` (I),
+    ``max_discharge_mw`` (O) and ``efficiency`` (E), constant per key, with
+    0 <= A0 <= C.  Returns one row per key and slot with ``net_mwh`` and the
+    schedule columns ``start_mwh``, ``end_mwh``, ``charge_mwh``,
+    ``discharge_mwh``, ``charge_flag`` and ``discharge_flag``.
+
+    Shuffles: one on (keys, block) that builds the blocks, one of the blocks
+    on the keys.  No Python workers.
+    """
+    C, _, I, O, E = (F.col(c) for c in PARAMS)
+    group = [*keys, *PARAMS]
+    blocks = _opened(hour_blocks(steps, group, block_slots), keys)
     # Expand each block from its opening energy.
     blocks = blocks.withColumn("starts", F.aggregate(
         "items",
@@ -110,6 +119,23 @@ def single_rule(steps: DataFrame, keys: list[str],
         F.when(dis > 0, 1.0).otherwise(0.0).alias("discharge_flag"))
 
 
+def unserved_of_blocks(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Total unserved energy per key under the rule, without its schedule.
+
+    ``blocks`` are those of ``hour_blocks``, with the battery's parameters.
+    """
+    C, _, I, O, E = (F.col(c) for c in PARAMS)
+
+    def step(acc, x):
+        dis, _, end = _flows(x["d"], acc["a"], C, E, I, O)
+        return F.struct(end.alias("a"), (acc["u"] + F.greatest(F.lit(0.0), x["d"] - dis)).alias("u"))
+
+    unserved = F.aggregate("items", F.struct(F.col("opening").alias("a"), F.lit(0.0).alias("u")),
+                           step, lambda acc: acc["u"])
+    return (_opened(blocks, keys).select(*keys, unserved.alias("u"))
+            .groupBy(*keys).agg(F.sum("u").alias("unserved_mwh")))
+
+
 def unserved_of(schedule: DataFrame, keys: list[str]) -> DataFrame:
     """Total unserved energy per key of a single-battery schedule with net_mwh."""
     return (schedule.groupBy(*keys)

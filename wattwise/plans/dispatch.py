@@ -9,7 +9,7 @@ from wattwise.functions.numbers import tol
 from wattwise.operators.fleet import dispatch_fleet as _dispatch_fleet
 from wattwise.operators.fleet import fleet_bounds as _fleet_bounds
 from wattwise.operators.netting import no_storage_baseline
-from wattwise.operators.single import PARAMS, single_rule, unserved_of
+from wattwise.operators.single import PARAMS, hour_blocks, single_rule, unserved_of, unserved_of_blocks
 from wattwise.plans.prepare import Prepared, materialize, prepare, routing
 from wattwise.schemas import SCHEDULE_COLUMNS
 from wattwise.session import new_work_dir
@@ -20,8 +20,8 @@ class SolveInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.work = new_work_dir(spark, "inputs")
-        self.p: Prepared = prepare(spark, data_dir, self.work)
+        self.work = new_work_dir(spark, "dispatch")
+        self.p: Prepared = prepare(spark, data_dir)
         self.route = routing(self.p.limits, self.p.net)
 
     def ids(self, single: bool, feasible: bool = True) -> DataFrame:
@@ -90,10 +90,13 @@ def _scaled(limits: DataFrame, k_col) -> DataFrame:
         "efficiency")
 
 
-def unserved_at_scale(net: DataFrame, scaled: DataFrame) -> DataFrame:
-    """Single-rule unserved energy per (scenario_id, k) for scaled batteries."""
-    sched = single_rule(net.join(scaled, "scenario_id"), ["scenario_id", "k"])
-    return unserved_of(sched, ["scenario_id", "k"])
+def unserved_at_scale(blocks: DataFrame, scaled: DataFrame) -> DataFrame:
+    """Single-rule unserved energy per (scenario_id, k) for scaled batteries.
+
+    Scales are attached where a scenario's blocks already lie together, so
+    hours are shuffled once, not once per scale.
+    """
+    return unserved_of_blocks(blocks.repartition("scenario_id").join(scaled, "scenario_id"), ["scenario_id", "k"])
 
 
 def capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,7 @@ def capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     s = SolveInputs(spark, data_dir)
     limits = s.single_limits()
     scaled = _scaled(limits, F.explode(F.array(*[F.lit(k) for k in SWEEP])))
-    return unserved_at_scale(s.p.net.join(limits, "scenario_id", "left_semi"), scaled)
+    return unserved_at_scale(hour_blocks(s.p.net.join(limits, "scenario_id", "left_semi"), ["scenario_id"]), scaled)
 
 
 def minimum_capacity_for_target(spark: SparkSession, data_dir: str,
@@ -120,13 +123,14 @@ def minimum_capacity_for_target(spark: SparkSession, data_dir: str,
     base = no_storage_baseline(net).where(F.col("shortage_mwh") > 0).select(
         "scenario_id", (F.lit(target_share) * F.col("shortage_mwh")).alias("target_mwh"))
     limits = limits.join(base, "scenario_id", "left_semi")
-    net = net.join(base, "scenario_id", "left_semi")
+    blocks = materialize(hour_blocks(net.join(base, "scenario_id", "left_semi"), ["scenario_id"]),
+                         f"{s.work}/blocks")
     meets = F.col("unserved_mwh") <= F.col("target_mwh") + tol(F.col("target_mwh"))
 
     def first_meeting(candidates: DataFrame, name: str) -> DataFrame:
         """Smallest candidate scale per scenario that meets the target, written
         out so that the next round starts from a short lineage."""
-        u = unserved_at_scale(net, _scaled(limits.join(candidates, "scenario_id"),
+        u = unserved_at_scale(blocks, _scaled(limits.join(candidates, "scenario_id"),
                                            F.col("k_try")).drop("k_try"))
         found = (u.join(base, "scenario_id").where(meets)
                  .groupBy("scenario_id").agg(F.min("k").alias("k_hi")))
@@ -148,7 +152,7 @@ def minimum_capacity_for_target(spark: SparkSession, data_dir: str,
     found = (r1.where(F.col("k_hi") <= grid1[-1] * (1 + 1e-12)).select("scenario_id", "k_hi")
              .unionByName(r3.join(r1.where(F.col("k_hi") > grid1[-1] * (1 + 1e-12)),
                                   "scenario_id", "left_semi")))
-    final = unserved_at_scale(net, _scaled(limits.join(found, "scenario_id"),
+    final = unserved_at_scale(blocks, _scaled(limits.join(found, "scenario_id"),
                                            F.col("k_hi")).drop("k_hi"))
     return (base.join(final.withColumnRenamed("k", "k_found"), "scenario_id", "left")
             .select("scenario_id", "target_mwh", "k_found", "unserved_mwh"))

@@ -51,7 +51,7 @@ def validate_scenarios(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Every issue of every scenario; invalid scenarios are quarantined.
 
-    Writes under ``out_dir``: ``issues``, ``quarantine`` (the invalid
+    Writes under ``out_dir``, if named: ``issues``, ``quarantine`` (the invalid
     scenarios with their rules) and ``valid`` (the solve input's scenario
     ids), beside the parsed ``series`` and ``fleet``.  Returns the issues.
     """
@@ -60,7 +60,7 @@ def validate_scenarios(spark: SparkSession, data_dir: str,
     root = out_dir or new_work_dir(spark, "validate")
     # The series of all channels are parsed once and written, then checked;
     # the run folder also receives the series, fleet and valid-scenario tables.
-    p = prepare(spark, data_dir, root, write_solve_inputs=False)
+    p = prepare(spark, data_dir, out_dir, write_solve_inputs=False)
     quarantine = (p.issues.groupBy("scenario_id")
                   .agg(F.array_sort(F.collect_set("rule")).alias("rules")))
     write_table(quarantine, "quarantine", f"{root}/quarantine")

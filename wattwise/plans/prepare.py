@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from wattwise.operators.limits import battery_limits
 from wattwise.operators.netting import net_demand
 from wattwise.sources.batteries import fleet_table
 from wattwise.sources.series import all_series
-from wattwise.sources.tables import Tables
+from wattwise.session import new_work_dir
+from wattwise.sources.tables import Tables, table_path
+
+INPUTS = ["scenarios", "series_points", "series_text", "load_files", "battery_forms", "battery_ratings"]
 
 
 @dataclass
@@ -34,33 +38,60 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` in full."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def inputs_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the input tables is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in INPUTS])
+    n, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length")
+                                             .cast("decimal(20,0)"))).first()
+    return f"{n}:{total}"
+
+
+# Folders of inputs that this process prepared, by application and version.
+_folders: dict[tuple[str, str], str] = {}
+
+
+def _shared_folder(spark: SparkSession, data_dir: str) -> str:
+    key = spark.sparkContext.applicationId, inputs_version(spark, data_dir)
+    if key not in _folders:
+        _folders[key] = new_work_dir(spark, "inputs")
+    return _folders[key]
+
+
 def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None,
             write_solve_inputs: bool = True) -> Prepared:
-    """Read and check every input.  With ``work_dir``, the series, fleet,
-    issues, valid scenarios, net demand and limits are written there once, so
-    that later stages read them instead of re-deriving them (net demand and
-    limits only with ``write_solve_inputs``, for callers that store their own
-    copies)."""
+    """Read and check every input; write the series, fleet, issues, valid
+    scenarios, net demand and limits, so that later stages read them instead of
+    deriving them again (net demand and limits only with ``write_solve_inputs``,
+    for callers that store their own copies).
+
+    Without ``work_dir`` all jobs of an application share these tables: what is
+    there for the same input files is read, not made again.
+    """
+    folder = work_dir or _shared_folder(spark, data_dir)
     t = Tables(spark, data_dir)
+
+    def table(name: str, build: Callable[[], DataFrame], write: bool = True) -> DataFrame:
+        path = f"{folder}/{name}"
+        if not work_dir and finished(spark, path):
+            return spark.read.parquet(path)
+        return materialize(build(), path) if write else build()
+
     scenarios = t.scenarios
-    series = all_series(t.series_points, t.series_text, t.load_files)
-    fleet = fleet_table(t.battery_forms, t.battery_ratings)
-    if work_dir:
-        series = materialize(series, f"{work_dir}/series")
-        fleet = materialize(fleet, f"{work_dir}/fleet")
-    issues = validate(scenarios, series.drop("channel"), fleet.drop("origin"))
-    if work_dir:
-        issues = materialize(issues, f"{work_dir}/issues")
-    valid = scenarios.select("scenario_id").join(
-        issues.select("scenario_id"), "scenario_id", "left_anti")
-    if work_dir:
-        valid = materialize(valid, f"{work_dir}/valid")
+    series = table("series", lambda: all_series(t.series_points, t.series_text, t.load_files))
+    fleet = table("fleet", lambda: fleet_table(t.battery_forms, t.battery_ratings))
+    issues = table("issues", lambda: validate(scenarios, series.drop("channel"), fleet.drop("origin")))
+    valid = table("valid", lambda: scenarios.select("scenario_id").join(
+        issues.select("scenario_id"), "scenario_id", "left_anti"))
     # Net first (one row per scenario and slot), then keep valid scenarios.
-    net = net_demand(series).join(valid, "scenario_id", "left_semi")
-    limits = battery_limits(fleet.join(valid, "scenario_id", "left_semi"))
-    if work_dir and write_solve_inputs:
-        net = materialize(net, f"{work_dir}/net")
-        limits = materialize(limits, f"{work_dir}/limits")
+    net = table("net", lambda: net_demand(series).join(valid, "scenario_id", "left_semi"), write_solve_inputs)
+    limits = table("limits", lambda: battery_limits(fleet.join(valid, "scenario_id", "left_semi")), write_solve_inputs)
     return Prepared(scenarios, series, fleet, issues, valid, net, limits)
 
 

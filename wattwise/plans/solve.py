@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattwise.operators.fleet import dispatch_fleet
 from wattwise.operators.single import single_rule
-from wattwise.plans.prepare import prepare, routing
+from wattwise.plans.prepare import finished, inputs_version, prepare, routing
 from wattwise.schemas import SCHEDULE_COLUMNS
 from wattwise.session import new_work_dir
 
@@ -31,13 +31,6 @@ BUCKETS = 1024
 SCENARIOS_PER_CHUNK = 50_000
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def _bucket(col="scenario_id"):
     return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
 
@@ -67,13 +60,24 @@ class SolveRun:
         return spark.read.parquet(self.outcome_path).drop("chunk")
 
 
+def _claim(spark: SparkSession, data_dir: str, run: SolveRun, use_time_limits: bool):
+    """Note what a run solves; refuse to go on with other inputs or settings."""
+    asked = (inputs_version(spark, data_dir), use_time_limits)
+    path = f"{run.root}/settings"
+    if not finished(spark, path):
+        spark.createDataFrame([asked], "inputs string, use_time_limits boolean").coalesce(1).write.mode(
+            "overwrite").parquet(path)
+    elif tuple(spark.read.parquet(path).first()) != asked:
+        raise ValueError(f"{run.root} holds a run with other inputs or settings; name another folder")
+
+
 def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool):
     for name in ("net", "limits", "routing"):
-        if not _done(spark, f"{run.prepared}/{name}"):
+        if not finished(spark, f"{run.prepared}/{name}"):
             break
     else:
         return
-    p = prepare(spark, data_dir, f"{run.prepared}/inputs", write_solve_inputs=False)
+    p = prepare(spark, data_dir, write_solve_inputs=False)
     route = routing(p.limits, p.net).join(
         p.scenarios.select("scenario_id", "time_limit_s"), "scenario_id")
     if not use_time_limits:
@@ -130,15 +134,17 @@ def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
           scenarios_per_chunk: int = SCENARIOS_PER_CHUNK) -> SolveRun:
     """Run (or resume) the solve job; returns the run with its tables.
 
-    Pass the same ``out_dir`` to resume a stopped run.  Without it a fresh
-    folder under the checkpoint root is used.
+    Pass the same ``out_dir`` to resume a stopped run; a run with other inputs
+    or settings is refused there.  Without it a fresh folder under the
+    checkpoint root is used.
     """
     run = SolveRun(out_dir or new_work_dir(spark, "solve"))
+    _claim(spark, data_dir, run, use_time_limits)
     _write_prepared(spark, data_dir, run, use_time_limits)
     # The chunking is fixed by the first attempt, so a resumed run keeps the
     # same chunk boundaries whatever it is called with.
     plan_path = f"{run.root}/chunks"
-    if not _done(spark, plan_path):
+    if not finished(spark, plan_path):
         n_valid = spark.read.parquet(f"{run.prepared}/routing").count()
         chunks = max(1, min(BUCKETS, math.ceil(n_valid / scenarios_per_chunk)))
         spark.createDataFrame([(chunks,)], "chunks int").coalesce(1).write.mode(
@@ -146,7 +152,7 @@ def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     chunks = spark.read.parquet(plan_path).first()["chunks"]
     for k in range(chunks):
         lo, hi = (k * BUCKETS) // chunks, ((k + 1) * BUCKETS) // chunks
-        if _done(spark, f"{run.outcome_path}/chunk={k}"):
+        if finished(spark, f"{run.outcome_path}/chunk={k}"):
             continue
         _solve_chunk(spark, run, lo, hi, k)
     return run
