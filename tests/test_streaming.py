@@ -6,13 +6,19 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wattwise.plans import analysis, dispatch, ingest
+from wattwise.schemas import SERIES_POINTS
 from wattwise.streaming import (stream_battery_edits, stream_net_demand, stream_reading_issues,
                                 stream_series_points, stream_single_dispatch)
+from wattwise.streaming.jobs import series_of
+from wattwise.streaming.tables import write_epoch
 
-PARTS = 6
+PARTS = 3
+# Less than any file, so each file is a batch.
+BATCH = 1
 
 
 def _split_folder(src: str, first_parts: int | None = None, dest: str | None = None) -> str:
@@ -45,7 +51,7 @@ def split(sf001):
 
 
 def test_series_points_stream_equals_batch(spark, sf001, split):
-    got = stream_series_points(spark, split, max_files=2).toPandas()
+    got = stream_series_points(spark, split, batch_bytes=BATCH).toPandas()
     want = ingest.ingest_series_points(spark, sf001).toPandas()
     assert_same_rows(got, want[got.columns], ["scenario_id", "role", "source", "slot"])
 
@@ -53,22 +59,22 @@ def test_series_points_stream_equals_batch(spark, sf001, split):
 def test_restart_resumes_without_loss_or_duplicates(spark, sf001):
     from wattwise.session import new_work_dir
     out = new_work_dir(spark, "stream-restart")
-    folder = _split_folder(sf001, first_parts=3)
-    stream_series_points(spark, folder, out_dir=out)
+    folder = _split_folder(sf001, first_parts=1)
+    stream_series_points(spark, folder, out_dir=out, batch_bytes=BATCH)
     _split_folder(sf001, dest=folder)            # the rest arrives after the stop
-    got = stream_series_points(spark, folder, out_dir=out).toPandas()
+    got = stream_series_points(spark, folder, out_dir=out, batch_bytes=BATCH).toPandas()
     want = ingest.ingest_series_points(spark, sf001).toPandas()
     assert_same_rows(got, want[got.columns], ["scenario_id", "role", "source", "slot"])
 
 
 def test_net_demand_stream_equals_batch(spark, sf001, split):
-    got = stream_net_demand(spark, split).toPandas()
+    got = stream_net_demand(spark, split, batch_bytes=BATCH).toPandas()
     want = analysis.net_demand(spark, sf001).toPandas()
     assert_same_rows(got, want[got.columns], ["scenario_id", "slot"])
 
 
 def test_reading_issues_stream(spark, sf001, split):
-    got = stream_reading_issues(spark, split, max_files=2).toPandas()
+    got = stream_reading_issues(spark, split, batch_bytes=BATCH).toPandas()
     series = ingest.ingest_series_points(spark, sf001).toPandas()
     bad = series[series.mwh.isna() | ~np.isfinite(series.mwh.fillna(0))]
     assert len(got) == len(bad)
@@ -82,29 +88,29 @@ def test_reading_issues_stream(spark, sf001, split):
 
 
 def test_battery_edits_stream_equals_batch(spark, sf001, split):
-    got = stream_battery_edits(spark, split, max_files=1).toPandas()
+    got = stream_battery_edits(spark, split, batch_bytes=BATCH).toPandas()
     want = ingest.ingest_battery_forms(spark, sf001).toPandas()
     assert_same_rows(got, want[got.columns], ["scenario_id", "battery_id"])
 
 
 def test_single_dispatch_stream_equals_batch(spark, sf001, split):
-    got = stream_single_dispatch(spark, split, max_files=2).toPandas()
+    got = stream_single_dispatch(spark, split, batch_bytes=BATCH).toPandas()
     want = dispatch.dispatch_single(spark, sf001).toPandas()
     points = set(pd.read_parquet(os.path.join(sf001, "series_points.parquet")).scenario_id)
     want = want[want.scenario_id.isin(points)]
     assert_same_rows(got, want[got.columns], ["scenario_id", "battery_id", "slot"], rel=1e-7)
 
 
-def test_snapshots_do_not_change_the_table(spark, sf001, split):
-    from wattwise.session import new_work_dir
-    from wattwise.streaming import log as log_module
-    out = new_work_dir(spark, "stream-compact")
-    old = log_module.COMPACT_EVERY
-    log_module.COMPACT_EVERY = 2
-    try:
-        got = stream_series_points(spark, split, out_dir=out, max_files=1).toPandas()
-    finally:
-        log_module.COMPACT_EVERY = old
-    assert os.path.isdir(os.path.join(out, "series", "snapshot"))
-    want = ingest.ingest_series_points(spark, sf001).toPandas()
-    assert_same_rows(got, want[got.columns], ["scenario_id", "role", "source", "slot"])
+def test_a_batch_opens_only_the_series_it_touches(spark, tmp_path):
+    def batch(ids, epoch):
+        rows = spark.createDataFrame([(i, "demand", "d", 0, float(epoch), None) for i in ids], SERIES_POINTS)
+        rows = rows.withColumn("part", F.col("scenario_id").cast("int"))
+        return spark.read.schema(rows.schema).parquet(write_epoch(rows, str(tmp_path), epoch, "part"))
+
+    for epoch in range(4):
+        batch([1, 2, 3], epoch)
+    # Damaged on purpose: opening a file of another scenario's part would fail.
+    for path in [*tmp_path.glob("*/part=2/*.parquet"), *tmp_path.glob("*/part=3/*.parquet")]:
+        path.write_text("damaged for this test")
+    row, = series_of(batch([1], 4), str(tmp_path)).collect()
+    assert (row["scenario_id"], row["mwh"]) == (1, 4.0)

@@ -36,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming progress under it, so it must
-    be on storage every executor can reach.  It is never invented here.
+    be on storage every executor can reach.  Only a local session gets a folder
+    of its own where the setting is missing.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

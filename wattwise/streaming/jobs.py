@@ -1,195 +1,160 @@
 """Streaming jobs over the landed readings and battery forms.
 
-Each job reads its table as a file stream with an explicit schema, applies
-every micro-batch to a :class:`LatestLog` in ``foreachBatch`` and records its
-progress in a checkpoint folder, so a stopped job restarts where it stopped.
-The batch functions return the final tables once the stream has caught up.
+Each job reads its table as a file stream with an explicit schema.  A stateful
+aggregation keeps the current value of every key in Spark's state store, so a
+batch reads and writes only the state that it touches.  Progress and state lie
+in a checkpoint folder: a stopped job restarts where it stopped.  The functions
+return the final tables once the stream has caught up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wattwise.operators.checks import validate
 from wattwise.operators.limits import battery_limits
 from wattwise.operators.netting import net_demand
 from wattwise.operators.single import single_rule
-from wattwise.plans.prepare import routing
-from wattwise.schemas import BATTERY_FORMS, SCHEDULE, SCHEDULE_COLUMNS, SERIES_POINTS
+from wattwise.plans.prepare import materialize, routing
+from wattwise.schemas import BATTERY_FORMS, SCHEDULE_COLUMNS, SERIES_POINTS
 from wattwise.session import new_work_dir
 from wattwise.sources.batteries import BATTERY_COLUMNS, fleet_table, latest_forms
 from wattwise.sources.series import SERIES_KEY, latest_readings
 from wattwise.sources.tables import read_table, table_path
-from wattwise.streaming.log import LatestLog, stream_path
+from wattwise.streaming.tables import newest, stream_path, write_epoch
 
 POINT_COLUMNS = [*SERIES_KEY, "mwh", "received_at"]
+# Input files of one batch, together.
+BATCH_BYTES = 16 << 30
+# Folders that a dispatched feed's series are split into, by scenario.
+SERIES_PARTS = 64
 
 
-def _run(spark: SparkSession, source: DataFrame, handle, root: str,
-         trigger_once: bool = True):
-    """Run ``handle(batch, epoch_id)`` over the stream until it has caught up."""
-    writer = (source.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    query.awaitTermination()
-    return query
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(stream_path(table_path(data_dir, name))))
 
 
-def _points_stream(spark, data_dir, max_files):
-    return (spark.readStream.schema(SERIES_POINTS).option("maxFilesPerTrigger", max_files)
-            .parquet(stream_path(table_path(data_dir, "series_points"))))
+def _run(changes: DataFrame, handle: Callable[[DataFrame, int], object], root: str) -> None:
+    """Hand every batch's changed rows to ``handle`` until the stream has caught up."""
+    (changes.writeStream.outputMode("update").foreachBatch(handle)
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
 
-def _series_log(spark, root):
-    return LatestLog(spark, f"{root}/series", SERIES_KEY, "received_at")
+def _kept_current(changes: DataFrame, key: list[str], root: str) -> DataFrame:
+    """Write what each batch changes; returns the current rows."""
+    path = f"{root}/table"
+    _run(changes, lambda rows, epoch_id: write_epoch(rows, path, epoch_id), root)
+    return newest(changes.sparkSession.read.parquet(path), key)
 
 
 def stream_series_points(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         max_files: int = 1) -> DataFrame:
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep one current reading per key as readings stream in; returns the table."""
-    root = out_dir or new_work_dir(spark, "stream_series")
-    log = _series_log(spark, root)
-
-    def handle(batch: DataFrame, epoch_id: int):
-        log.write(latest_readings(batch), epoch_id)
-
-    _run(spark, _points_stream(spark, data_dir, max_files), handle, root)
-    return log.current().select(*POINT_COLUMNS)
+    points = _stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes)
+    table = _kept_current(latest_readings(points), SERIES_KEY, out_dir or new_work_dir(spark, "stream_series"))
+    return table.select(*POINT_COLUMNS)
 
 
 def stream_net_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      max_files: int = 1) -> DataFrame:
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep net demand per scenario and hour current as readings and corrections arrive.
 
-    Each batch updates the series log, then recomputes net demand for the
-    (scenario, slot) pairs it touched from their current readings.
+    The state of an hour is its distinct readings, so a correction of one
+    source is netted against the current readings of the others.
     """
     root = out_dir or new_work_dir(spark, "stream_net")
-    series = _series_log(spark, root)
-    net = LatestLog(spark, f"{root}/net", ["scenario_id", "slot"], "epoch")
+    points = _stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes)
+    hours = points.groupBy("scenario_id", "slot").agg(
+        F.collect_set(F.struct("role", "source", "mwh", "received_at")).alias("readings"))
 
-    def handle(batch: DataFrame, epoch_id: int):
-        series.write(latest_readings(batch), epoch_id)
-        touched = batch.select("scenario_id", "slot").distinct()
-        current = series.current(touched).drop("received_at", "epoch")
-        # Slots the batch touched but that have no demand yet get no row.
-        net.write(net_demand(current), epoch_id)
+    def handle(changed: DataFrame, epoch_id: int):
+        readings = changed.select("scenario_id", "slot", F.inline("readings"))
+        # Hours without demand so far get no row.
+        write_epoch(net_demand(latest_readings(readings)), f"{root}/table", epoch_id)
 
-    _run(spark, _points_stream(spark, data_dir, max_files), handle, root)
-    return net.current().select("scenario_id", "slot", "net_mwh")
+    _run(hours, handle, root)
+    return newest(spark.read.parquet(f"{root}/table"), ["scenario_id", "slot"])
 
 
 def stream_reading_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files: int = 1) -> DataFrame:
-    """Keep the list of current readings that are missing, NaN or infinite."""
-    root = out_dir or new_work_dir(spark, "stream_issues")
-    series = _series_log(spark, root)
-    issues = LatestLog(spark, f"{root}/issues", SERIES_KEY, "received_at")
-    kind = (F.when(F.col("mwh").isNull(), "null").when(F.isnan("mwh"), "nan")
-            .when(F.abs(F.col("mwh")) == float("inf"), "infinite"))
-
-    def handle(batch: DataFrame, epoch_id: int):
-        latest = latest_readings(batch)
-        series.write(latest, epoch_id)
-        touched = latest.select(*SERIES_KEY)
-        current = series.current(touched)
-        # Every touched key gets its current state, so a corrected value
-        # clears an earlier issue.
-        issues.write(current.select(*SERIES_KEY, kind.alias("kind"), "received_at"), epoch_id)
-
-    _run(spark, _points_stream(spark, data_dir, max_files), handle, root)
-    return (issues.current().where(F.col("kind").isNotNull())
-            .select(*SERIES_KEY, "kind", "received_at"))
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Keep the list of current readings that are missing, NaN or infinite.
+
+    Only keys that ever had a bad value are written: a good value must clear
+    an earlier issue, and all others never had one.
+    """
+    def kind(mwh):
+        return (F.when(mwh.isNull(), "null").when(F.isnan(mwh), "nan")
+                .when(F.abs(mwh) == float("inf"), "infinite"))
+
+    points = _stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes)
+    latest = points.groupBy(*SERIES_KEY).agg(
+        F.max_by("mwh", "received_at").alias("mwh"), F.max("received_at").alias("received_at"),
+        F.bool_or(kind(F.col("mwh")).isNotNull()).alias("ever"))
+    changes = latest.where("ever").select(*SERIES_KEY, kind(F.col("mwh")).alias("kind"), "received_at")
+    table = _kept_current(changes, SERIES_KEY, out_dir or new_work_dir(spark, "stream_issues"))
+    return table.where(F.col("kind").isNotNull())
 
 
 def stream_battery_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         max_files: int = 1) -> DataFrame:
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep one current numeric row per battery as form saves stream in."""
-    root = out_dir or new_work_dir(spark, "stream_batteries")
-    log = LatestLog(spark, f"{root}/forms", ["scenario_id", "battery_id"], "edited_at")
-    source = (spark.readStream.schema(BATTERY_FORMS).option("maxFilesPerTrigger", max_files)
-              .parquet(stream_path(table_path(data_dir, "battery_forms"))))
+    forms = _stream(spark, data_dir, "battery_forms", BATTERY_FORMS, batch_bytes)
+    table = _kept_current(latest_forms(forms), ["scenario_id", "battery_id"],
+                          out_dir or new_work_dir(spark, "stream_batteries"))
+    return table.select(*BATTERY_COLUMNS)
 
-    def handle(batch: DataFrame, epoch_id: int):
-        latest = (batch.groupBy("scenario_id", "battery_id")
-                  .agg(F.max_by(F.struct(*[c for c in batch.columns
-                                           if c not in ("scenario_id", "battery_id")]),
-                                "edited_at").alias("v"))
-                  .select("scenario_id", "battery_id", "v.*"))
-        log.write(latest, epoch_id)
 
-    _run(spark, source, handle, root)
-    forms = log.current().drop("epoch")
-    return latest_forms(forms).select(*BATTERY_COLUMNS)
+def series_of(changed: DataFrame, path: str) -> DataFrame:
+    """Current series of the scenarios in ``changed``, from their parts of the series under ``path``."""
+    # At most SERIES_PARTS numbers.
+    parts = [row["part"] for row in changed.select("part").distinct().collect()]
+    stored = changed.sparkSession.read.schema(StructType([*changed.schema, StructField("epoch", LongType())])).parquet(path)
+    ids = changed.select("scenario_id").distinct()
+    return newest(stored.where(F.col("part").isin(parts)).drop("part").join(ids, "scenario_id", "left_semi"), SERIES_KEY)
 
 
 def stream_single_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files: int = 1) -> DataFrame:
+                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Dispatch single-battery scenarios as their readings arrive.
 
-    Per-scenario state is the scenario's current series (the series log) and
-    its settled schedule (the schedule log).  The single rule only looks back,
-    so a batch keeps every settled slot before the earliest slot it touched
-    and re-settles from there, starting from the settled energy at that
-    instant; a late correction therefore re-settles its slot and every later
-    one.  A scenario that is not (or no longer) valid, single-battery and
-    feasible has no rows.
+    A batch settles the scenarios whose current readings it changed, from their
+    whole series, so late corrections reach every later slot.  A scenario that
+    is not (or no longer) valid, single-battery and feasible has no rows.
     """
     root = out_dir or new_work_dir(spark, "stream_dispatch")
-    series = _series_log(spark, root)
-    sched = LatestLog(spark, f"{root}/schedule", ["scenario_id"], "epoch")
+    series, schedule = f"{root}/series", f"{root}/schedule"
+    # Tables that one batch derives and uses several times; the next one replaces them.
+    work = new_work_dir(spark, "stream_batch")
     scenarios = read_table(spark, data_dir, "scenarios")
-    fleet = fleet_table(read_table(spark, data_dir, "battery_forms"),
-                        read_table(spark, data_dir, "battery_ratings")).drop("origin")
-    row_fields = SCHEDULE_COLUMNS[1:]
-
-    def settled(ids: DataFrame) -> DataFrame:
-        """Settled schedule rows of the scenarios in ``ids``, one per slot."""
-        if not sched.exists():
-            return spark.createDataFrame([], SCHEDULE)
-        return (sched.current(ids).where(F.col("rows").isNotNull())
-                .select("scenario_id", F.explode("rows").alias("r"))
-                .select("scenario_id", *[F.col(f"r.{c}").alias(c) for c in row_fields]))
-
-    def handle(batch: DataFrame, epoch_id: int):
-        series.write(latest_readings(batch), epoch_id)
-        touched = batch.groupBy("scenario_id").agg(F.min("slot").alias("from_slot"))
-        ids = touched.select("scenario_id")
-        cur = series.current(ids).drop("received_at", "epoch")
-        scen = scenarios.join(ids, "scenario_id", "left_semi")
-        flt = fleet.join(ids, "scenario_id", "left_semi")
-        issues = validate(scen, cur, flt)
-        valid = scen.select("scenario_id").join(issues, "scenario_id", "left_anti")
-        net = net_demand(cur.join(valid, "scenario_id", "left_semi"))
-        limits = battery_limits(flt.join(valid, "scenario_id", "left_semi"))
-        route = routing(limits, net)
-        ones = route.where((F.col("n_batteries") == 1) & F.col("feasible")).select("scenario_id")
-        before = settled(ids).join(ones, "scenario_id", "left_semi")
-        # Resume at the earliest touched slot when the slot before it is settled.
-        resume = (touched.join(before.select("scenario_id", "slot", "end_mwh"),
-                               (touched.scenario_id == before.scenario_id)
-                               & (before.slot == touched.from_slot - 1))
-                  .select(touched.scenario_id, "from_slot", F.col("end_mwh").alias("resume_mwh")))
-        start = (ones.join(resume, "scenario_id", "left")
-                 .select("scenario_id", F.coalesce("from_slot", F.lit(0)).alias("from_slot"),
-                         "resume_mwh"))
-        kept = (before.join(start, "scenario_id")
-                .where(F.col("slot") < F.col("from_slot")).select(*SCHEDULE_COLUMNS))
-        lim1 = (limits.join(start, "scenario_id")
-                .withColumn("initial_mwh", F.coalesce("resume_mwh", "initial_mwh")))
-        steps = (net.join(start.select("scenario_id", "from_slot"), "scenario_id")
-                 .where(F.col("slot") >= F.col("from_slot")).drop("from_slot")
-                 .join(lim1.drop("from_slot", "resume_mwh", "battery_id"), "scenario_id"))
-        fresh = (single_rule(steps, ["scenario_id"])
-                 .join(lim1.select("scenario_id", "battery_id"), "scenario_id")
-                 .select(*SCHEDULE_COLUMNS))
-        per_scenario = (kept.unionByName(fresh).groupBy("scenario_id")
-                        .agg(F.array_sort(F.collect_list(F.struct(*row_fields[1:2], *row_fields[:1],
-                                                                   *row_fields[2:]))).alias("rows")))
-        sched.write(ids.join(per_scenario, "scenario_id", "left"), epoch_id)
-
-    _run(spark, _points_stream(spark, data_dir, max_files), handle, root)
-    return (sched.current().where(F.col("rows").isNotNull())
-            .select("scenario_id", F.explode("rows").alias("r"))
-            .select("scenario_id", "r.*").select(*SCHEDULE_COLUMNS))
+    fleet = materialize(fleet_table(read_table(spark, data_dir, "battery_forms"),
+                                    read_table(spark, data_dir, "battery_ratings")).drop("origin"), f"{work}/fleet")
+    points = latest_readings(_stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes))
+    part = F.pmod(F.xxhash64("scenario_id"), F.lit(SERIES_PARTS)).cast("int")
+
+    def handle(rows: DataFrame, epoch_id: int):
+        rows = rows.withColumn("part", part)
+        # Read by the caller's session: a stream's own one plans without adaptive execution.
+        changed = spark.read.schema(rows.schema).parquet(write_epoch(rows, series, epoch_id, "part"))
+        current = materialize(series_of(changed, series), f"{work}/series")
+        ids = changed.select("scenario_id").distinct()
+        touched = scenarios.join(ids, "scenario_id", "left_semi")
+        batteries = fleet.join(ids, "scenario_id", "left_semi")
+        valid = materialize(touched.select("scenario_id").join(
+            validate(touched, current, batteries), "scenario_id", "left_anti"), f"{work}/valid")
+        net = materialize(net_demand(current.join(valid, "scenario_id", "left_semi")), f"{work}/net")
+        limits = battery_limits(batteries.join(valid, "scenario_id", "left_semi"))
+        ones = routing(limits, net).where((F.col("n_batteries") == 1) & F.col("feasible"))
+        limits = limits.join(ones, "scenario_id", "left_semi")
+        settled = single_rule(net.join(limits.drop("battery_id"), "scenario_id"), ["scenario_id"])
+        write_epoch(settled.join(limits.select("scenario_id", "battery_id"), "scenario_id").select(*SCHEDULE_COLUMNS),
+                    schedule, epoch_id)
+
+    _run(points, handle, root)
+    last = spark.read.parquet(series).groupBy("scenario_id").agg(F.max("epoch").alias("epoch"))
+    return spark.read.parquet(schedule).join(last, ["scenario_id", "epoch"]).select(*SCHEDULE_COLUMNS)
