@@ -29,8 +29,10 @@ from wattwise.llm.words import Words, mix, slices, split_words
 
 DEPTH = 5
 # Text, and distinct words, whose lists one task holds at a time.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 BLOCK_WORDS = 250_000
+# Text that is split into words at a time; its arrays take some fifty times as much.
+SLICE_BYTES = 512 << 10
 BLANK = 0x20
 # Ends every text: a line feed, which no word has, and the text's sign.
 END = 0x0A
@@ -47,7 +49,7 @@ def _ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _list(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(at), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(values.astype(np.int32, copy=False)))
 
 
 def _rows(block: int, members: dict, parts: dict):
@@ -98,7 +100,7 @@ def _distinct(words: Words, train: np.ndarray):
     letters = np.where(place, data[start[first][owner] + place - 1], before[first][owner])
     offsets = np.concatenate([[0], np.cumsum(length[first] + 1)]).astype(np.int32)
     listed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return keys, listed, counts, np.bincount(text, minlength=n), part, times
+    return keys, listed, counts, np.bincount(text, minlength=n), part.astype(np.int32), times.astype(np.int32)
 
 
 def _word_lists(batches):
@@ -110,7 +112,8 @@ def _word_lists(batches):
         keys, words, counts, sizes, parts, times = zip(*found)
         shifts = np.cumsum([0] + [len(x) for x in keys])
         keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        parts = same[np.concatenate([x + shift for x, shift in zip(parts, shifts)])]
+        same = same.astype(np.int32)
+        parts = np.concatenate([same[shift:][x] for x, shift in zip(parts, shifts)])
         counts = np.bincount(same, np.concatenate(counts), len(keys))
         sizes = np.concatenate(sizes)
         return _rows(next(numbers), {
@@ -120,7 +123,7 @@ def _word_lists(batches):
             "count": counts.astype(np.int64)})
 
     for batch in batches:
-        for i, j in slices(batch.column("text")):
+        for i, j in slices(batch.column("text"), SLICE_BYTES):
             ids.append(batch.column("id").slice(i, j - i))
             train.append(batch.column("train").slice(i, j - i).to_numpy(zero_copy_only=False))
             words = split_words(batch.column("text").slice(i, j - i))
