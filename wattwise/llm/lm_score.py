@@ -1,20 +1,17 @@
 """Score texts with a language model: context-tree weighting over bytes.
 
-A word is predicted byte by byte, each byte by eight yes-or-no decisions, from
-up to DEPTH bytes before it in the word.  For every decision a context tree
-holds counts of both outcomes under all context lengths.  Each node gives a
-Krichevsky-Trofimov estimate, and the tree mixes them over all depths with
-weights that the training counts determine, so frequent contexts are read deep
-and rare ones shallow.  The sum over a text's words and its end is the
-logarithm of its probability, or its code length.
-
-Contexts do not reach over the blank before a word.  In place of what lies
-there stands a sign for the text's alphabet: its most frequent letter beyond
-ASCII, which is predicted once for each text.  The score of a word is then the
-same in all texts of one sign: the tree is grown from word counts, and each
-distinct word and sign is scored once.  Texts are stored as numbers into a word list of their
-block; only these lists, not the words of all texts, are joined with counts and
-scores.  Words relate to their byte windows in the same way.
+A text is predicted byte by byte, each byte by eight yes-or-no decisions, from
+up to DEPTH bytes before it, in whichever words they lie.  For every decision a
+context tree holds counts of both outcomes under all context lengths.  Each
+node gives a Krichevsky-Trofimov estimate, and the tree mixes them over all
+depths with weights that the training counts determine, so frequent contexts
+are read deep and rare ones shallow.  The sum over a text's bytes and its end is
+the logarithm of its probability, or its code length.
+
+The model reads a text as its words in lower case, one blank behind each.  A
+byte with the bytes before it is a window.  Texts are kept in blocks; each block
+counts its distinct windows and words once, and only these, not those of all
+texts, are joined with counts and scores.
 """
 
 from __future__ import annotations
@@ -25,20 +22,21 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wattwise.llm.storage import discard, stored, table
-from wattwise.llm.words import Words, mix, slices, split_words
+from wattwise.llm.words import Words, slices, split_words
 
 DEPTH = 5
-# Text, and distinct words, whose lists one task holds at a time.
+# Text whose windows one task holds at a time.
 BLOCK_BYTES = 16 << 20
-BLOCK_WORDS = 250_000
-# Text that is split into words at a time; its arrays take some fifty times as much.
-SLICE_BYTES = 512 << 10
+# Text that is split into windows at a time; its arrays take many times as much.
+SLICE_BYTES = 1 << 20
+BATCH_ROWS = 250_000
 BLANK = 0x20
-# Ends every text: a line feed, which no word has, and the text's sign.
-END = 0x0A
+# Stands before every text: a line feed, which no word has.
+START = 0x0A
+# Key of a text's end among those of its words.
+END = 0
 
-MEMBERS = "block long, id long, train boolean, parts array<int>, times array<int>"
-PARTS = "part int, key long, word binary, count long"
+BLOCKS = "block long, id long, train boolean, text string, word boolean, key long, count long"
 
 
 def _ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,19 +45,14 @@ def _ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _list(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(at), pa.array(values.astype(np.int32, copy=False)))
-
-
-def _rows(block: int, members: dict, parts: dict):
-    """A block's members, then its list of parts, as rows of one table."""
-    names = ["id", "train", "parts", "times", "part", "key", "word", "count"]
-    kinds = [pa.int64(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32(), pa.int64(), pa.binary(), pa.int64()]
-    for columns in (members, parts):
-        n = len(next(iter(columns.values())))
-        arrays = [pa.array(columns[x]).cast(kind) if x in columns else pa.nulls(n, kind) for x, kind in zip(names, kinds)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *arrays], ["block", *names])
+def _rows(block: int, **columns):
+    """Some columns of a block as batches of the common table."""
+    kinds = {"id": pa.int64(), "train": pa.bool_(), "text": pa.string(), "word": pa.bool_(), "key": pa.int64(), "count": pa.int64()}
+    n = len(next(iter(columns.values())))
+    arrays = [pa.array(columns[x]).cast(kind) if x in columns else pa.nulls(n, kind) for x, kind in kinds.items()]
+    rows = pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *arrays], ["block", *kinds])
+    for i in range(0, n, BATCH_ROWS):
+        yield rows.slice(i, BATCH_ROWS)
 
 
 def _blocks():
@@ -70,138 +63,110 @@ def _blocks():
         first += 1
 
 
-def signs(words: Words) -> np.ndarray:
-    """For each text the most frequent last byte of its letters beyond ASCII, or a blank."""
-    late = np.flatnonzero((words.data >= 0x80) & (words.data < 0xC0))
-    word = np.searchsorted(words.start, late, "right") - 1
-    counts = np.bincount(words.text[word] * 64 + words.data[late] - 0x80, minlength=64 * words.n_texts).reshape(-1, 64)
-    return np.where(counts.any(axis=1), 0x80 + counts.argmax(axis=1), BLANK)
-
+def _joined(words: Words) -> pa.Array:
+    """Each text as the model reads it: the start, then every word with a blank behind it."""
+    length = words.end - words.start
+    owner, place = _ragged(length + 1)
+    letters = np.full(len(owner) + words.n_texts, START, np.uint8)
+    at = np.minimum(words.start[owner] + place, len(words.data) - 1)
+    letters[np.arange(len(owner)) + words.text[owner] + 1] = np.where(place == length[owner], BLANK, words.data[at])
+    sizes = np.bincount(words.text, length + 1, words.n_texts).astype(np.int64) + 1
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), words.n_texts, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
 
-def _distinct(words: Words, train: np.ndarray):
-    """The distinct words of some texts, each behind its text's sign, and the end of all texts.
 
-    Returns their hashes, letters and counts in training, then for every text its number
-    of distinct words, their places in that list and how often each occurs.
-    """
-    sign, n = signs(words), words.n_texts
-    owner = np.concatenate([words.text, np.arange(n)])
-    before = np.concatenate([sign[words.text], np.full(n, BLANK)]).astype(np.uint8)
-    ends = len(words.data) + 2 * np.arange(n)
-    data = np.concatenate([words.data, np.column_stack([np.full(n, END), sign]).ravel()]).astype(np.uint8)
-    start = np.concatenate([words.start, ends])
-    length = np.concatenate([words.end - words.start, np.full(n, 2)])
-    hashes = np.concatenate([mix(words.hash + sign[words.text].astype(np.uint64)), sign.astype(np.uint64)])
-    keys, first, part = np.unique(hashes, return_index=True, return_inverse=True)
-    counts = np.bincount(part, train[owner].astype(float), len(keys))
-    pairs, times = np.unique(owner * len(keys) + part, return_counts=True)
-    text, part = np.divmod(pairs, len(keys))
-    owner, place = _ragged(length[first] + 1)
-    letters = np.where(place, data[start[first][owner] + place - 1], before[first][owner])
-    offsets = np.concatenate([[0], np.cumsum(length[first] + 1)]).astype(np.int32)
-    listed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return keys, listed, counts, np.bincount(text, minlength=n), part.astype(np.int32), times.astype(np.int32)
-
-
-def _word_lists(batches):
-    """Texts (id, train, text) as counts of the words of their block."""
-    numbers = _blocks()
-    ids, train, found, size = [], [], [], 0
-
-    def block():
-        keys, words, counts, sizes, parts, times = zip(*found)
-        shifts = np.cumsum([0] + [len(x) for x in keys])
-        keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        same = same.astype(np.int32)
-        parts = np.concatenate([same[shift:][x] for x, shift in zip(parts, shifts)])
-        counts = np.bincount(same, np.concatenate(counts), len(keys))
-        sizes = np.concatenate(sizes)
-        return _rows(next(numbers), {
-            "id": pa.concat_arrays(ids), "train": np.concatenate(train),
-            "parts": _list(parts, sizes), "times": _list(np.concatenate(times), sizes),
-        }, {"part": np.arange(len(keys)), "key": keys.view(np.int64), "word": pa.concat_arrays(words).take(pa.array(first)),
-            "count": counts.astype(np.int64)})
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Text and key of every word, and of the end of every text."""
+    ends = np.arange(words.n_texts)
+    return np.concatenate([words.text, ends]), np.concatenate([words.hash.view(np.int64), np.full(len(ends), END)])
 
-    for batch in batches:
-        for i, j in slices(batch.column("text"), SLICE_BYTES):
-            ids.append(batch.column("id").slice(i, j - i))
-            train.append(batch.column("train").slice(i, j - i).to_numpy(zero_copy_only=False))
-            words = split_words(batch.column("text").slice(i, j - i))
-            found.append(_distinct(words, train[-1]))
-            size += len(words.data)
-            if size >= BLOCK_BYTES:
-                yield from block()
-                ids, train, found, size = [], [], [], 0
-    if found:
-        yield from block()
 
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of every text, and the blank behind it, with its context.
 
-def _windows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of every word, and the blank behind it, with its context.
-
-    The first byte of ``words`` stands for all that lies before the word.
+    The first byte of a text stands for all that lies before it.
     The latest byte of the context comes first, the predicted byte last, so
     contexts that end alike are neighbours in order.
     """
-    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
-    data = np.frombuffer(words.buffers()[2], np.uint8)
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].astype(np.int64)
     owner, place = _ragged(np.diff(offsets))
-    first, length = offsets[:-1][owner], np.diff(offsets)[owner] - 1
+    first = data[offsets[:-1] - offsets[0]][owner]
+    key = np.append(data[1:], BLANK)
+    key[offsets[1:] - offsets[0] - 1] = BLANK
+    for back in range(DEPTH):
+        letter = np.where(place < back, first, np.roll(data, back))
+        key |= letter << (8 * (DEPTH - back))
+    return owner, key
 
-    def letter(back: int) -> np.ndarray:
-        at = first + np.maximum(place - back + 1, 0)
-        return np.where(place - back == length, BLANK, data[np.minimum(at, len(data) - 1)]).astype(np.int64)
 
-    key = letter(0)
-    for back in range(1, DEPTH + 1):
-        key |= letter(back) << (8 * (DEPTH + 1 - back))
-    return owner, key
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _window_lists(batches):
-    """Words (id, word, count) as counts of the windows of their block."""
+def _block_lists(batches):
+    """Texts (id, train, text) in blocks, each followed by its distinct words and windows
+    and how often they occur in training."""
     numbers = _blocks()
+    found, size = {True: ([], []), False: ([], [])}, 0
+    number = next(numbers)
 
-    def block(words: pa.Table):
-        owner, windows = _windows(words.column("word").combine_chunks())
-        keys, part = np.unique(windows, return_inverse=True)
-        counts = np.bincount(part, words.column("count").to_numpy()[owner].astype(float), len(keys))
-        sizes = np.bincount(owner, minlength=len(words))
-        return _rows(next(numbers), {"id": words.column("id").combine_chunks(), "parts": _list(part, sizes)},
-                     {"part": np.arange(len(keys)), "key": keys, "count": counts.astype(np.int64)})
+    def lists():
+        for word, (keys, counts) in found.items():
+            key, count = _merged(keys, counts)
+            keys.clear()
+            counts.clear()
+            yield from _rows(number, word=np.full(len(key), word), key=key, count=count)
 
-    waiting = []
     for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= BLOCK_WORDS:
-            yield from block(pa.Table.from_batches(waiting))
-            waiting = []
-    if sum(map(len, waiting)):
-        yield from block(pa.Table.from_batches(waiting))
-
-
-def _sums(values: list[str]):
-    """Add up the values of each member's parts; without ``times`` each counts once."""
-    def run(members: pa.Table, parts: pa.Table) -> pa.Table:
-        place = np.argsort(parts.column("part").to_numpy())
-        lists, times = (members.column(x).combine_chunks() for x in ("parts", "times"))
-        part = lists.flatten().to_numpy()
-        times = np.ones(len(part)) if times.null_count else times.flatten().to_numpy()
-        owner = np.repeat(np.arange(len(members)), np.diff(lists.offsets.to_numpy()))
-        out = {"id": members.column("id"), "train": members.column("train"),
-               "n": pa.array(np.bincount(owner, times, len(members)))}
-        for x in values:
-            out[x] = pa.array(np.bincount(owner, times * parts.column(x).to_numpy()[place][part], len(members)))
-        return pa.table(out)
-    return run
-
-
-def _summed(lists: DataFrame, scores: DataFrame, values: list[str]) -> DataFrame:
-    """(id, train, n, values): for every member, its number of parts and their summed values."""
-    members = lists.where("part is null").select("block", "id", "train", "parts", "times")
-    parts = lists.where("part is not null").select(F.col("block").alias("list"), "part", "key").join(scores, "key").drop("key")
-    schema = "id long, train boolean, n double, " + ", ".join(f"{x} double" for x in values)
-    return members.groupBy("block").cogroup(parts.groupBy("list")).applyInArrow(_sums(values), schema)
+        for i, j in slices(batch.column("text"), SLICE_BYTES):
+            part = batch.slice(i, j - i)
+            words = split_words(part.column("text"))
+            text = _joined(words)
+            yield from _rows(number, id=part.column("id"), train=part.column("train"), text=text)
+            train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int32)
+            for word, (owner, key) in ((True, _tokens(words)), (False, _windows(text))):
+                for into, x in zip(found[word], _merged([key], [train[owner]])):
+                    into.append(x)
+            size += len(words.data)
+            if size >= BLOCK_BYTES:
+                yield from lists()
+                number, size = next(numbers), 0
+    if found[True][0]:
+        yield from lists()
+
+
+def _scored(texts: pa.Table, values: pa.Table) -> pa.Table:
+    """The sums over each text of a block, from the values of the block's words and windows."""
+    is_word = values.column("word").to_numpy()
+    known, score = (values.column(x).to_numpy() for x in ("known", "score"))
+    sorted_keys = {}
+    for word in (True, False):
+        rows = np.flatnonzero(is_word == word)
+        key = values.column("key").to_numpy()[rows]
+        order = np.argsort(key)
+        sorted_keys[word] = key[order], rows[order]
+    out = []
+
+    def total(word: bool, owner: np.ndarray, key: np.ndarray, n: int, *columns: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(key)  # lookups in order are several times faster
+        keys, rows = sorted_keys[word]
+        row, owner = rows[np.searchsorted(keys, key[order])], owner[order]
+        return [np.bincount(owner, x[row], n) for x in columns]
+
+    text = texts.column("text").combine_chunks()
+    for i, j in slices(text, SLICE_BYTES):
+        part = text.slice(i, j - i)
+        owner, key = _tokens(split_words(part))
+        out.append([np.bincount(owner, minlength=j - i), *total(True, owner, key, j - i, known, score),
+                    *total(False, *_windows(part), j - i, score)])
+    n, known, base, score = (np.concatenate(x).astype(float) for x in zip(*out)) if out else [np.zeros(0)] * 4
+    return pa.table({"id": texts.column("id"), "train": texts.column("train"), "n": n, "known": known, "base": base, "score": score})
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -211,9 +176,18 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - steps
 
 
+# Of the numbers up to 4096, and a half more than those.
+_WHOLE, _HALF = log_gamma(np.arange(4096) + 1.0), log_gamma(np.arange(4096) + 0.5)
+
+
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the KT estimator gives to all outcomes seen at a node."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+    many = zeros + ones >= len(_WHOLE)
+    few, also = (np.where(many, 0, x).astype(np.int64) for x in (zeros, ones))
+    out = _HALF[few] + _HALF[also] - _WHOLE[few + also] - np.log(np.pi)
+    z, o = zeros[many], ones[many]
+    out[many] = log_gamma(z + 0.5) + log_gamma(o + 0.5) - log_gamma(z + o + 1) - np.log(np.pi)
+    return out
 
 
 def _mixed(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,35 +203,47 @@ def _subtree(group: pa.Table) -> pa.Table:
     counts and the log probability of the two-byte context.
     """
     key, count = group.column("key").to_numpy(), group.column("count").to_numpy().astype(float)
-    symbol, context = key & 255, key >> 8
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    # Distinct contexts with the byte behind them, longest first; the place of each among the next shorter ones.
+    seen, shorter = [(key, count)], []
+    for _ in range(DEPTH - 2):
+        longer, counts = seen[-1]
+        codes, place = np.unique(longer >> 16 << 8 | longer & 255, return_inverse=True)
+        seen.append((codes, np.bincount(place, counts, len(codes))))
+        shorter.append(place.astype(np.int32))
     chances = np.zeros((len(key), 8), np.float32)
     tops = []
     for level in range(8):
-        bit = symbol >> (7 - level) & 1
-        node = 1 << level | symbol >> (8 - level)
-        levels = []
-        for depth in range(DEPTH, 1, -1):
-            _, first, here = np.unique(context >> (8 * (DEPTH - depth)) << 8 | node, return_index=True, return_inverse=True)
-            ones = np.bincount(here, count * bit)
-            zeros = np.bincount(here, count) - ones
+        mixes, first, total = [], None, None
+        for depth, (codes, counts) in enumerate(seen):
+            bit, node = codes >> (7 - level) & 1, codes >> (8 - level)
+            edge = np.concatenate([[True], node[1:] != node[:-1]])
+            here = np.cumsum(edge) - 1
+            ones = np.bincount(here, counts * bit)
+            zeros = np.bincount(here, counts) - ones
             own = _estimate(zeros, ones)
-            if levels:
-                below = np.bincount(here[levels[-1][0]], levels[-1][1], len(first))
+            if depth:
+                below = np.bincount(here[shorter[depth - 1][first]], total, len(own))
                 total, share = _mixed(own, below)
             else:
                 total, share = own, np.ones(len(own))
+            first = np.flatnonzero(edge)
             guess = (np.where(bit, ones[here], zeros[here]) + 0.5) / (zeros + ones + 1)[here]
-            chance = guess if not levels else share[here] * guess + (1 - share[here]) * chance
-            levels.append((first, total))
+            mixes.append((share[here] * guess, 1 - share[here]))
+        tops.append((1 << level | (codes[first] & 255) >> (8 - level), zeros, ones, total))
+        chance, rest = mixes.pop()
+        for place in reversed(shorter):
+            part, left = mixes.pop()
+            chance, rest = chance[place] + rest[place] * part, rest[place] * left
         chances[:, level] = chance
-        tops.append((node[first], zeros, ones, total))
     node, zeros, ones, total = (np.concatenate(x) for x in zip(*tops))
     n, m = len(key), len(node)
     flat = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * 8), pa.array(chances.ravel()))
     return pa.table({
         "key": pa.concat_arrays([pa.array(key), pa.nulls(m, pa.int64())]),
         "chances": pa.concat_arrays([flat, pa.nulls(m, flat.type)]),
-        "last": pa.array(np.full(n + m, context[0] >> (8 * (DEPTH - 1)) & 255, np.int32)),
+        "last": pa.array(np.full(n + m, key[0] >> (8 * DEPTH) & 255, np.int32)),
         **{name: pa.concat_arrays([pa.nulls(n, pa.float64()), pa.array(x.astype(float))])
            for name, x in (("node", node), ("zeros", zeros), ("ones", ones), ("total", total))}})
 
@@ -306,27 +292,22 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
                         F.col(text_col).alias("text"))
-    lists = stored(texts.mapInArrow(_word_lists, f"{MEMBERS}, {PARTS}"), "word-lists")
-    words = lists.where("part is not null").groupBy(F.col("key").alias("id")).agg(
-        F.first("word").alias("word"), F.sum("count").alias("count"))
-    # A word under several signs, and the end under any, is one token.
-    token = F.when(F.expr("substring(word, 2, 1) = X'0A'"), F.lit(b"\n")).otherwise(F.expr("substring(word, 2)"))
-    words = stored(words.withColumn("token", token), "words")
-    tokens = stored(words.groupBy("token").agg(F.sum("count").alias("seen")), "tokens")
+    blocks = stored(texts.mapInArrow(_block_lists, BLOCKS), "blocks")
+    parts = blocks.where("key is not null")
+    tokens = stored(parts.where("word").groupBy("key").agg(F.sum("count").alias("seen")), "tokens")
     total, known = tokens.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
     total = total or 0
-    windows = stored(words.mapInArrow(_window_lists, f"{MEMBERS}, {PARTS}"), "windows")
-    counts = windows.where("part is not null").groupBy("key").agg(F.sum("count").alias("count"))
-    trees, chances = _window_scores(counts)
-    scores = stored(_summed(windows, chances, ["score"]).select("id", "score"), "tree-scores")
-    discard(windows, trees)
+    trees, chances = _window_scores(parts.where("not word").groupBy("key").agg(F.sum("count").alias("count")))
+    scores = stored(chances.select("key", F.col("score").cast("float").alias("score")), "window-scores")
+    discard(trees)
     base = F.log10((F.col("seen") + 0.5) / (total + 0.5 * (known + 1)))
-    values = words.join(scores, "id").join(tokens, "token").select(
-        F.col("id").alias("key"), (F.col("seen") > 0).cast("float").alias("known"), base.alias("base"),
-        F.col("score").cast("float").alias("score"))
-    values = stored(values, "word-scores")
-    discard(words, tokens, scores)
-    return _summed(lists, values, ["known", "base", "score"]).select(
+    values = tokens.select(F.lit(True).alias("word"), "key", (F.col("seen") > 0).cast("float").alias("known"),
+                           base.cast("float").alias("score")).union(
+        scores.select(F.lit(False), "key", F.lit(0).cast("float"), "score"))
+    values = parts.select(F.col("block").alias("list"), "word", "key").join(values, ["word", "key"])
+    members = blocks.where("key is null").select("block", "id", "train", "text")
+    return members.groupBy("block").cogroup(values.groupBy("list")).applyInArrow(
+        _scored, "id long, train boolean, n double, known double, base double, score double").select(
         F.col("id").alias(id_col), "train", F.col("n").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), "score")
