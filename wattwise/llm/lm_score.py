@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from wattwise.llm.storage import discard, stored, table
 from wattwise.llm.words import Words, slices, split_words
 
-DEPTH = 5
+DEPTH = 7
 # Text whose windows one task holds at a time.
 BLOCK_BYTES = 16 << 20
 # Text that is split into windows at a time; its arrays take many times as much.
