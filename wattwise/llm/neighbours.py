@@ -9,8 +9,10 @@ within a ratio of the closest one's.  That ratio is measured on the sample, so
 that nearly all true neighbours are found.
 
 For the inner product, vectors get one more coordinate that makes them equally
-long; the closest vector is then the one with the largest product.  Copies of
-one vector are one entry of the index.
+long; the closest vector is then the one with the largest product.  The few that
+are longer than all of the sample can have a large product with any query: they
+stand in lists of their own, of which every query reads one.  Copies of one
+vector are one entry of the index.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from wattwise.llm.storage import stored, table
+from wattwise.llm.words import mix
 
 SAMPLE_ROWS = 20_000
 LIST_ROWS = 500
@@ -133,8 +136,12 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return flat.reshape(len(lists), -1)
 
 
-def _posted(centres: Centres, query: bool):
-    """Lists of each vector: for a query those in reach, else its own and, near a border, others."""
+def _posted(centres: Centres, query: bool, extra: int):
+    """Lists of each vector: for a query those in reach, else its own and, near a border, others.
+
+    Vectors beyond the greatest length are in each of ``extra`` lists, numbered
+    from -1 down, among which the queries are dealt out.
+    """
     def run(batches):
         for batch in batches:
             for i in range(0, len(batch), 1000):
@@ -145,8 +152,16 @@ def _posted(centres: Centres, query: bool):
                 keep[:, 0] = True
                 if not query:
                     keep[:, COPIES:] = False
+                if query:
+                    also = np.arange(len(x))
+                    beyond = (mix(part.column("rep").to_numpy().astype(np.uint64)) % np.uint64(extra)).astype(np.int64)
+                else:
+                    longer = np.flatnonzero(np.linalg.norm(x, axis=1) > centres.longest)
+                    keep[longer] = False
+                    also, beyond = np.repeat(longer, extra), np.tile(np.arange(extra), len(longer))
                 owner, place = np.nonzero(keep)
-                yield pa.RecordBatch.from_arrays([part.column("rep").take(pa.array(owner)), pa.array(ids[owner, place])],
+                lists = np.concatenate([ids[owner, place], -1 - beyond])
+                yield pa.RecordBatch.from_arrays([part.column("rep").take(pa.array(np.concatenate([owner, also]))), pa.array(lists)],
                                                  ["rep", "list"])
     return run
 
@@ -200,18 +215,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     sample = entries.where(share).select("v").toArrow()
     centres = build_centres(_matrix(sample.column("v")) if len(sample) else np.zeros((0, 1)), total, wanted)
 
-    posted = stored(entries.select("rep", "v").mapInArrow(_posted(centres, False), "rep long, list long"), "lists")
-    # One row for each list, at most MAX_LISTS.
+    extra = asking.count() // GROUP_ROWS + 1
+    posted = stored(entries.select("rep", "v").mapInArrow(_posted(centres, False, extra), "rep long, list long"), "lists")
+    # One row for each list, at most MAX_LISTS and the extra ones.
     groups = posted.groupBy("list").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups"))
     asked = entries.join(asking.select(F.col("query").alias("rep")).distinct(), "rep", "left_semi").select("rep", "v")
-    probes = (asked.mapInArrow(_posted(centres, True), "rep long, list long").join(F.broadcast(groups), "list")
+    probes = (asked.mapInArrow(_posted(centres, True, extra), "rep long, list long").join(F.broadcast(groups), "list")
               .withColumn("part", F.explode(F.expr("sequence(0, groups - 1)"))).select("rep", "list", "part")
               .join(entries.select("rep", "v"), "rep"))
     filed = (posted.join(F.broadcast(groups), "list").withColumn("part", F.pmod(F.xxhash64("rep"), "groups"))
              .join(entries.select("rep", "v"), "rep").select(F.col("list").alias("own_list"), F.col("part").alias("own_part"), "rep", "v"))
     found = probes.groupBy("list", "part").cogroup(filed.groupBy("own_list", "own_part")).applyInArrow(
         _compared(wanted + 1), "query long, best array<struct<away: double, rep: long>>")
-    # A query reads at most BEAM lists, so its candidates fit in a row.  An entry is in at most COPIES lists.
+    # A query reads at most BEAM lists and an extra one, so its candidates fit in a row.  An entry is in at most COPIES lists.
     found = (found.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, COPIES * (wanted + 1)).alias("best"))
              .select("query", F.inline("best")).groupBy("query", "rep").agg((-F.min("away")).alias("score")))
     # An entry's own id is its smallest, so ids of further entries cannot come first.
