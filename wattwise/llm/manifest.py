@@ -21,7 +21,7 @@ from wattwise.llm.storage import stored
 
 RUN = 8
 # Positions in one window; whole runs.
-RANGE = RUN**5
+RANGE = RUN**4
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
