@@ -11,8 +11,7 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the node's smallest neighbour."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return (both.join(least, "a").where("b > a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _within_smaller(links: DataFrame) -> DataFrame:
@@ -22,19 +21,22 @@ def _within_smaller(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points at one other, which points nowhere itself."""
+    ends = links.select(F.col("a").alias("x"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("x").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(a, b) links of ids -> (a, b): every linked id but the smallest of its
     component, with that smallest id.
 
-    Links and labels stay distributed; the driver sees one count and one sum a
-    step.  Every step is written out, so lineage stays short.
+    Links and labels stay distributed; the driver only learns whether a further
+    step is needed.  Every step is written out, so lineage stays short.
     """
     now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "links")
-    seen = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == seen:
-            return now
-        seen = state
+    while not _settled(now):
         now = stored(_within_smaller(_to_smallest(now)), "links")
+    return now

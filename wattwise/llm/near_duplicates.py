@@ -9,8 +9,10 @@ all of its slots are filled.  Bands of slots name buckets of likely partners.
 
 Texts of equal sets are one class with one representative.  Representatives
 in a bucket are first compared with a leader of the bucket, not pair by pair.
-Only buckets that still hold several components are compared in full, block by
-block, so no link of a bucket is left out.  Every comparison uses the full sets.
+Buckets that still hold several components are then searched for links between
+these: similar sets share one of their rarest elements, so texts that only have
+common passages are never compared.  Large buckets are searched block by block.
+No link of a bucket is left out, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -139,13 +141,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(texts.join(members.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
                   .mapInArrow(_set_rows(shingle_words), "id long, elements array<long>"), "sets")
     found = components(_verified(_leader_pairs(members, percent), sets, percent))
-    rest = _families(_still_open(members, found)).join(sets, "id").groupBy("family", "i", "j").applyInArrow(
-        _links_within(percent), "a long, b long")
-    found = components(found.union(rest))
-    roots = found.select(F.col("a").alias("rep"), F.col("b").alias("root"))
-    grouped = classes.select(*key, "rep").join(roots, "rep", "left")
-    out = marks.select("id", *key).join(
-        grouped.select(*key, F.coalesce("root", "rep").alias("root")), key, "left")
+    first = found.select(F.col("a").alias("rep"), F.col("b").alias("first"))
+    rest = components(_blocks(_still_open(members, first)).join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(
+        _links_between(percent), "a long, b long"))
+    second = rest.select(F.col("a").alias("first"), F.col("b").alias("second"))
+    roots = (classes.select("rep").join(first, "rep", "left").select("rep", F.coalesce("first", "rep").alias("first"))
+             .join(second, "first", "left").select("rep", F.coalesce("second", "first").alias("root")))
+    out = marks.select("id", *key).join(classes.select(*key, "rep").join(roots, "rep").select(*key, "root"), key, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                       F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
@@ -163,54 +165,64 @@ def _leader_pairs(members: DataFrame, percent: int) -> DataFrame:
             .where(f"a <> b and 100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b").distinct())
 
 
-def _still_open(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components."""
-    roots = found.select(F.col("a").alias("rep"), F.col("b").alias("root"))
-    placed = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their component."""
+    placed = members.join(roots, "rep", "left").withColumn("root", F.coalesce("first", "rep")).drop("first")
     split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    return stored(members.join(split.select("bucket"), "bucket", "left_semi"), "open")
+    return stored(placed.join(split.select("bucket"), "bucket", "left_semi"), "open")
 
 
-def _families(members: DataFrame) -> DataFrame:
-    """(id, family, i, j): documents that buckets connect, dealt into blocks.
+def _blocks(members: DataFrame) -> DataFrame:
+    """(id, root, bucket, i, j): the members of each bucket, dealt into blocks.
 
-    A family's blocks hold about BLOCK_ELEMENTS elements each, and every two of
+    A bucket's blocks hold about BLOCK_ELEMENTS elements each, and every two of
     its blocks meet in one group (i, j).
     """
-    first = members.groupBy("bucket").agg(F.min("rep").alias("b"))
-    roots = components(members.join(first, "bucket").select(F.col("rep").alias("a"), "b")).toDF("rep", "family")
-    docs = (members.select("rep", "n").distinct().join(roots, "rep", "left")
-            .select(F.col("rep").alias("id"), "n", F.coalesce("family", "rep").alias("family")))
-    blocks = docs.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).alias("blocks"))
-    own, other = F.expr("pmod(xxhash64(id), blocks)"), F.col("other")
-    return (docs.join(blocks, "family")
-            .select("id", "family", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-            .select("id", "family", F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
-
-
-def _links_within(percent: int):
-    """Compare all sets of a group over lists of the owners of each element."""
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).alias("blocks"))
+    own, other = F.expr("pmod(xxhash64(rep), blocks)"), F.col("other")
+    return (members.join(blocks, "bucket")
+            .select(F.col("rep").alias("id"), "root", "bucket", own.alias("own"),
+                    F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+            .select("id", "root", "bucket", F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
+
+
+def _links_between(percent: int):
+    """Links between the components of a group, as pairs of components; one is enough for each two.
+
+    Two sets that are similar enough share an element among the rarest of both,
+    so only those elements lead to partners.  Members of the group's largest
+    component need no search: any link of theirs is found from its other end.
+    """
     def run(group: pa.Table) -> pa.Table:
-        ids = group.column("id").to_numpy()
+        names, root = np.unique(group.column("root").to_numpy(), return_inverse=True)
         lists = group.column("elements").combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
-        owner = np.repeat(np.arange(len(ids)), sizes)
+        owner = np.repeat(np.arange(len(root)), sizes)
         _, element, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        owners = owner[np.argsort(element, kind="stable")]
-        ends = np.cumsum(uses)
+        order = np.lexsort((element, uses[element], owner))
+        element = element[order]
         at = np.concatenate([[0], np.cumsum(sizes)])
-        root = np.arange(len(ids))
+        rare = np.arange(len(element)) - at[owner] <= sizes[owner] * (100 - percent) // 100
+        finder = np.flatnonzero(rare)[np.argsort(element[rare], kind="stable")]
+        keys, owners = element[finder], owner[finder]
+        marked = np.zeros(len(uses), bool)
         a, b = [], []
-        for k in range(len(ids)):
-            mine = element[at[k]:at[k + 1]]
-            many = uses[mine]
-            skip = np.repeat(ends[mine] - np.cumsum(many), many)
-            shared = np.bincount(owners[skip + np.arange(len(skip))], minlength=len(ids))
-            near = 100 * shared >= percent * (sizes[k] + sizes - shared)
-            for other in np.unique(root[near & (root != root[k])]):
-                a.append(ids[k])
-                b.append(ids[other])
-                root[root == other] = root[k]
+        for k in np.flatnonzero(root != np.bincount(root).argmax()):
+            own = element[at[k]:at[k + 1]]
+            rarest = own[rare[at[k]:at[k + 1]]]
+            low, high = np.searchsorted(keys, rarest), np.searchsorted(keys, rarest, "right")
+            near = np.unique(np.concatenate([owners[i:j] for i, j in zip(low, high)]))
+            near = near[(root[near] != root[k]) & (100 * np.minimum(sizes[near], sizes[k])
+                                                   >= percent * np.maximum(sizes[near], sizes[k]))]
+            marked[own] = True
+            for other in near:
+                if root[other] != root[k]:
+                    shared = np.count_nonzero(marked[element[at[other]:at[other + 1]]])
+                    if 100 * shared >= percent * (sizes[k] + sizes[other] - shared):
+                        a.append(names[root[k]])
+                        b.append(names[root[other]])
+                        root[root == root[other]] = root[k]
+            marked[own] = False
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
 
