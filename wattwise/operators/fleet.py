@@ -1,8 +1,9 @@
 """Dispatch of fleets of several batteries, and cheap bounds on their optimum.
 
-Exact fleet dispatch cannot be cut into independent pieces of the horizon
-(an early move may depend on a late need), so each scenario is solved whole
-inside one task by the NumPy solver in ``lp``.  Spark spreads scenarios over
+Most fleets need no search: a greedy schedule, folded in column expressions,
+meets a lower bound.  The others go to the NumPy solver in ``lp``.  Exact fleet
+dispatch cannot be cut into independent pieces of the horizon (an early move may
+depend on a late need), so each scenario is handled whole inside one task.  Spark spreads scenarios over
 tasks: one row per scenario carries its net demand and battery limits as
 arrays, hash-partitioned by ``scenario_id`` into an explicit number of
 partitions so that adaptive execution does not fold CPU-heavy scenarios
@@ -12,13 +13,16 @@ volume, since supplies are netted off beforehand by a distributed aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwise.operators.lp import solve_fleet
-from wattwise.operators.single import single_rule, unserved_of
+from wattwise.operators.single import battery_flows, single_rule, unserved_of
+from wattwise.session import new_work_dir
 
 BATTERY_FIELDS = ["battery_id", "capacity_mwh", "initial_mwh", "max_charge_mw",
                   "max_discharge_mw", "efficiency"]
@@ -87,10 +91,149 @@ def dispatch_fleet(net: DataFrame, limits: DataFrame,
     fixed-order cascade).
     """
     problems = fleet_problems(net, limits, time_limits)
+    spark = problems.sparkSession
     if num_partitions is None:
-        num_partitions = max(8, problems.sparkSession.sparkContext.defaultParallelism * 4)
-    return (problems.repartition(num_partitions, "scenario_id")
-            .mapInPandas(_solve_batches, FLEET_SCHEDULE_SCHEMA))
+        num_partitions = max(8, spark.sparkContext.defaultParallelism * 4)
+    path = new_work_dir(spark, "fleets")
+    with_proofs(problems.repartition(num_partitions, "scenario_id")).write.parquet(path)
+    problems = spark.read.parquet(path)
+    hard = problems.where("not settled").select("scenario_id", "slots", "net", "batteries", "time_limit_s")
+    return _settled_schedules(problems.where("settled")).unionByName(
+        hard.repartition(num_partitions, "scenario_id").mapInPandas(_solve_batches, FLEET_SCHEDULE_SCHEMA))
+
+
+# --- fleets that need no search --------------------------------------------
+#
+# The cascade (every battery in turn takes what the earlier ones left) is a
+# feasible schedule.  It is optimal where its unserved energy equals a lower
+# bound: that of all batteries pooled into one, or the minimum cut.
+
+# Slots folded before their results join those of the whole horizon.
+FOLD_SLOTS = 128
+# The minimum cut keeps a number for every subset of the fleet.
+MOST_CUT_BATTERIES = 8
+# Relative gap to a lower bound at which a schedule counts as optimal.
+PROOF = 1e-9
+
+
+def _pooled(batteries: Column) -> Column:
+    """One battery with the fleet's summed limits and its best efficiency."""
+    def total(name):
+        return F.aggregate(batteries, F.lit(0.0), lambda s, b: s + b[name]).alias(name)
+    return F.struct(F.lit(-1).alias("battery_id"), *[total(x) for x in BATTERY_FIELDS[1:5]],
+                    F.array_max(F.transform(batteries, lambda b: b["efficiency"])).alias("efficiency"))
+
+
+def _alike(batteries: Column) -> Column:
+    """Whether all batteries differ in size only; such a fleet acts like one battery."""
+    first = batteries[0]
+
+    def in_proportion(b, name):
+        own, same = b[name] * first["capacity_mwh"], first[name] * b["capacity_mwh"]
+        return F.abs(own - same) <= 1e-12 * F.abs(same)
+    return F.forall(batteries, lambda b: (b["capacity_mwh"] > 0) & (b["efficiency"] == first["efficiency"])
+                    & reduce(Column.__and__, [in_proportion(b, x) for x in BATTERY_FIELDS[2:5]]))
+
+
+def _cascade(net: Column, batteries: Column) -> Column:
+    """(levels, unserved, openings): the fleet's last stored energies, its unserved
+    energy, and the stored energies as each slot opens."""
+    def slot(state, d):
+        step = _cascade_step(d, batteries, state["levels"])
+        return F.struct(step["lv"].alias("levels"),
+                        (state["unserved"] + F.greatest(F.lit(0.0), step["r"])).alias("unserved"),
+                        F.concat(state["openings"], F.array(state["levels"])).alias("openings"))
+
+    def block(state, k):
+        start = F.struct(state["levels"], state["unserved"],
+                         F.expr("cast(array() as array<array<double>>)").alias("openings"))
+        return F.aggregate(F.slice(net, k * FOLD_SLOTS + 1, F.lit(FOLD_SLOTS)), start, slot, lambda end: F.struct(
+            end["levels"].alias("levels"), end["unserved"].alias("unserved"),
+            F.concat(state["openings"], F.array(end["openings"])).alias("openings")))
+
+    begin = F.struct(F.transform(batteries, lambda b: b["initial_mwh"]).alias("levels"), F.lit(0.0).alias("unserved"),
+                     F.expr("cast(array() as array<array<array<double>>>)").alias("openings"))
+    return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(net) - 1) / FOLD_SLOTS).cast("int")), begin, block,
+                       lambda end: F.struct(end["levels"].alias("levels"), end["unserved"].alias("unserved"),
+                                            F.flatten(end["openings"]).alias("openings")))
+
+
+# With one efficiency the program is a maximum flow over time.  ``x`` numbers the
+# subsets of the fleet that a cut leaves on the source's side; the fold keeps the
+# least cut that ends in each subset.  Batteries change sides one after the other,
+# and only leaving costs: their capacity.
+_MINIMUM_CUT = """
+    aggregate(net, 0D, (s, d) -> s + greatest(0D, d)) - array_min(aggregate(
+        net,
+        transform(subsets, x -> aggregate(cells, 0D, (s, c) -> s + if(x & c.bit = 0, c.b.initial_mwh, 0D))),
+        (cut, d) -> transform(
+            aggregate(cells, cut, (now, c) -> transform(now, (y, x) ->
+                least(y, now[x ^ c.bit] + if(x & c.bit = 0, c.b.capacity_mwh, 0D)))),
+            (y, x) -> y + if(d > 0, least(d, outputs[x]), batteries[0].efficiency * least(-d, inputs[x])))))
+"""
+
+
+def minimum_cut(problems: DataFrame) -> DataFrame:
+    """``problems`` with ``cut_mwh``: the least unserved energy of any schedule, for
+    fleets of one efficiency and at most MOST_CUT_BATTERIES batteries; else NULL."""
+    fits = F.expr(f"size(batteries) <= {MOST_CUT_BATTERIES} and forall(batteries, b -> b.efficiency = batteries[0].efficiency)")
+    given = problems.columns
+    return (problems
+            .withColumn("cells", F.expr("transform(batteries, (b, k) -> struct(shiftleft(1, k) as bit, b))"))
+            .withColumn("subsets", F.when(fits, F.expr("sequence(0, shiftleft(1, size(batteries)) - 1)")))
+            .withColumn("outputs", F.expr("transform(subsets, x -> aggregate(cells, 0D, (s, c) -> "
+                                          "s + if(x & c.bit = 0, 0D, c.b.max_discharge_mw)))"))
+            .withColumn("inputs", F.expr("transform(subsets, x -> aggregate(cells, 0D, (s, c) -> "
+                                         "s + if(x & c.bit = 0, c.b.max_charge_mw, 0D)))"))
+            .withColumn("cut_mwh", F.when(fits, F.expr(_MINIMUM_CUT))).select(*given, "cut_mwh"))
+
+
+def with_proofs(problems: DataFrame) -> DataFrame:
+    """``problems`` with the cascade's schedule and ``settled``, whether a bound proves it.
+
+    A fleet of batteries that differ in size only acts as one, whose flows are
+    split by size.  Fleets with infinite or missing limits are left to the solver.
+    """
+    finite = F.forall("batteries", lambda b: reduce(Column.__and__, [
+        F.coalesce(F.abs(b[x]) < float("inf"), F.lit(False)) for x in BATTERY_FIELDS[1:]]))
+    known = problems.withColumn("finite", finite).withColumn("alike", F.col("finite") & _alike(F.col("batteries")))
+    known = known.withColumn("acting", F.when(F.col("alike"), F.array(_pooled(F.col("batteries")))).otherwise(F.col("batteries")))
+    bounded = (known.withColumn("cascade", F.when(F.col("finite"), _cascade(F.col("net"), F.col("acting"))))
+               .withColumn("pooled_mwh", F.when(F.col("finite"), _cascade(
+                   F.col("net"), F.array(_pooled(F.col("batteries"))))["unserved"])))
+
+    def meets(bound):
+        return F.coalesce(F.col("cascade.unserved") - bound <= PROOF * F.greatest(F.lit(1.0), bound), F.lit(False))
+    done = bounded.where(meets(F.col("pooled_mwh"))).withColumn("settled", F.lit(True))
+    rest = minimum_cut(bounded.where(~meets(F.col("pooled_mwh"))))
+    rest = rest.withColumn("settled", F.col("finite") & meets(F.col("cut_mwh"))).drop("cut_mwh")
+    return done.unionByName(rest)
+
+
+def _settled_schedules(problems: DataFrame) -> DataFrame:
+    """The schedules of settled fleets, one row per battery and slot."""
+    def flows(state, x):
+        b, a, r = x["b"], x["a"], state["r"]
+        out, taken, end = battery_flows(r, a, b["capacity_mwh"], b["efficiency"], b["max_charge_mw"], b["max_discharge_mw"])
+        return F.struct((r - out + taken).alias("r"), F.concat(state["flows"], F.array(F.struct(
+            a.alias("start"), end.alias("end"), taken.alias("taken"), out.alias("out")))).alias("flows"))
+
+    empty = F.expr("cast(array() as array<struct<start: double, end: double, taken: double, out: double>>)")
+    slots = problems.select("scenario_id", "batteries", "acting", "alike", F.explode(F.arrays_zip(
+        "slots", "net", F.col("cascade.openings").alias("openings"))).alias("x"))
+    acted = slots.withColumn("flows", F.aggregate(
+        F.arrays_zip(F.col("acting").alias("b"), F.col("x.openings").alias("a")),
+        F.struct(F.col("x.net").alias("r"), empty.alias("flows")), flows, lambda s: s["flows"]))
+    rows = acted.select("scenario_id", "acting", "alike", "flows", F.col("x.slots").alias("slot"),
+                        F.posexplode("batteries").alias("k", "b"))
+    flow = F.when(F.col("alike"), F.col("flows")[0]).otherwise(F.get("flows", "k"))
+    share = F.when(F.col("alike"), F.col("b.capacity_mwh") / F.col("acting")[0]["capacity_mwh"]).otherwise(1.0)
+    rows = rows.select("scenario_id", F.col("b.battery_id").alias("battery_id"), "slot", flow.alias("f"), share.alias("share"))
+    return rows.select(
+        "scenario_id", "battery_id", "slot", (F.col("f.start") * F.col("share")).alias("start_mwh"),
+        (F.col("f.end") * F.col("share")).alias("end_mwh"), (F.col("f.taken") * F.col("share")).alias("charge_mwh"),
+        (F.col("f.out") * F.col("share")).alias("discharge_mwh"), (F.col("f.taken") > 0).cast("double").alias("charge_flag"),
+        (F.col("f.out") > 0).cast("double").alias("discharge_flag"), F.lit("optimal").alias("solve_status"))
 
 
 # --- bounds ----------------------------------------------------------------
@@ -108,17 +251,10 @@ def pooled_battery(limits: DataFrame) -> DataFrame:
 def _cascade_step(d, batteries, levels):
     """One slot of the cascade: each battery in order acts on what is left."""
     def per_battery(state, bl):
-        b, a = bl["b"], bl["a"]
-        r = state["r"]
-        C, I, O, E = (b["capacity_mwh"], b["max_charge_mw"],
-                      b["max_discharge_mw"], b["efficiency"])
-        dis = F.least(O, r, a)
-        ch = F.least(I, -r, F.try_divide(C - a, E))
-        shortage, surplus = r > 0, (r < 0) & (E > 0)
-        new_r = F.when(shortage, r - dis).when(surplus, r + ch).otherwise(r)
-        new_a = F.when(shortage, a - dis).when(surplus, a + E * ch).otherwise(a)
-        return F.struct(new_r.alias("r"),
-                        F.concat(state["lv"], F.array(new_a)).alias("lv"))
+        b, r = bl["b"], state["r"]
+        out, taken, end = battery_flows(r, bl["a"], b["capacity_mwh"], b["efficiency"], b["max_charge_mw"],
+                                        b["max_discharge_mw"])
+        return F.struct((r - out + taken).alias("r"), F.concat(state["lv"], F.array(end)).alias("lv"))
     return F.aggregate(
         F.arrays_zip(batteries.alias("b"), levels.alias("a")),
         F.struct(d.alias("r"), F.array().cast("array<double>").alias("lv")),

@@ -40,7 +40,7 @@ def _step_shift(d, E, I, O):
             .otherwise(F.lit(0.0)))
 
 
-def _flows(d, a, C, E, I, O):
+def battery_flows(d, a, C, E, I, O):
     """(discharge, charge, end) of the single rule from stored energy ``a``."""
     dis = F.when(d > 0, F.least(O, d, a)).otherwise(F.lit(0.0))
     # Rounding may leave ``a`` a little above C.
@@ -104,13 +104,13 @@ def single_rule(steps: DataFrame, keys: list[str],
         F.struct(F.col("opening").alias("a"),
                  F.array().cast("array<double>").alias("starts")),
         lambda acc, x: F.struct(
-            _flows(x["d"], acc["a"], C, E, I, O)[2].alias("a"),
+            battery_flows(x["d"], acc["a"], C, E, I, O)[2].alias("a"),
             F.concat(acc["starts"], F.array(acc["a"])).alias("starts")),
         lambda acc: acc["starts"]))
     rows = blocks.select(*group, F.explode(F.arrays_zip(
         F.col("items"), F.col("starts"))).alias("r"))
     d, a = F.col("r.items.d"), F.col("r.starts")
-    dis, ch, end = _flows(d, a, C, E, I, O)
+    dis, ch, end = battery_flows(d, a, C, E, I, O)
     return rows.select(
         *keys, F.col("r.items.slot").alias("slot"), d.alias("net_mwh"),
         a.alias("start_mwh"), end.alias("end_mwh"), ch.alias("charge_mwh"),
@@ -127,7 +127,7 @@ def unserved_of_blocks(blocks: DataFrame, keys: list[str]) -> DataFrame:
     C, _, I, O, E = (F.col(c) for c in PARAMS)
 
     def step(acc, x):
-        dis, _, end = _flows(x["d"], acc["a"], C, E, I, O)
+        dis, _, end = battery_flows(x["d"], acc["a"], C, E, I, O)
         return F.struct(end.alias("a"), (acc["u"] + F.greatest(F.lit(0.0), x["d"] - dis)).alias("u"))
 
     unserved = F.aggregate("items", F.struct(F.col("opening").alias("a"), F.lit(0.0).alias("u")),
