@@ -34,6 +34,8 @@ JOBS = {
     "reading_gaps": (feeds.reading_gaps, ["scenario_id", "role", "source", "gap_start"]),
     "reading_revisions": (feeds.reading_revisions, ["scenario_id", "role", "source", "slot"]),
     "ingest_load_files": (ingest.ingest_load_files, ["scenario_id", "source", "slot"]),
+    "repair_series": (ingest.repair_series, ["scenario_id", "role", "source", "slot"]),
+    "form_refusals": (ingest.form_refusals, ["scenario_id"]),
     "validate_scenarios": (ingest.validate_scenarios, None),
     "unserved_without_storage": (analysis.unserved_without_storage, ["scenario_id"]),
     "peak_net_demand": (analysis.peak_net_demand, ["scenario_id"]),

@@ -10,6 +10,8 @@ JOBS = {
     "ingest_battery_forms": ingest.ingest_battery_forms,
     "build_fleet_table": ingest.build_fleet_table,
     "validate_scenarios": ingest.validate_scenarios,
+    "repair_series": ingest.repair_series,
+    "form_refusals": ingest.form_refusals,
     "solve_scenarios": solve.solve_scenarios,
     "dispatch_with_time_limits": solve.dispatch_with_time_limits,
     "solve_single_battery_sites": dispatch.solve_single_battery_sites,

@@ -112,6 +112,34 @@ def validate(scenarios: DataFrame, series: DataFrame, fleet: DataFrame,
         check_batteries(ids, fleet, reject_empty)).select(*ISSUE_COLUMNS)
 
 
+def first_refusals(scenarios: DataFrame, series: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per scenario the first input to mend: (scenario_id, refusal, battery_id), NULL when there is none.
+
+    Series come first, then the fleet as a whole, then each battery in turn; an
+    empty battery is refused, while gaps, bad readings and the efficiency are not.
+    """
+    ids = scenarios.select("scenario_id")
+    lengths = series.groupBy("scenario_id", "role", "source").agg(F.count(F.lit(1)).alias("length"))
+    demand, supply = F.col("role") == "demand", F.col("role") == "supply"
+    # Lengths of all supplies equal the demand's when the least and the largest do.
+    series_state = lengths.groupBy("scenario_id").agg(
+        F.max(F.when(demand, F.col("length"))).alias("n"), F.min(F.when(supply, F.col("length"))).alias("least"),
+        F.max(F.when(supply, F.col("length"))).alias("most"))
+    rules = [("bad_capacity", is_missing("capacity_mwh") | (F.col("capacity_mwh") == 0)),
+             ("bad_level", is_missing("initial_level") | (F.col("initial_level") == 0)),
+             *[(f"bad_{x}", is_missing(x) | ~(F.col(x) > 0)) for x in ("charge_hours", "discharge_hours")]]
+    refusal = F.coalesce(*[F.when(condition, F.lit(rule)) for rule, condition in rules])
+    batteries = fleet.groupBy("scenario_id").agg(F.min(F.when(
+        refusal.isNotNull(), F.struct(F.col("battery_id").cast("int").alias("battery_id"), refusal.alias("rule")))).alias("first"),
+        F.lit(True).alias("has_fleet"))
+    whole = (F.when(F.col("n").isNull(), "no_demand")
+             .when((F.col("least") != F.col("n")) | (F.col("most") != F.col("n")), "length_mismatch")
+             .when(F.col("has_fleet").isNull(), "no_batteries"))
+    return (ids.join(series_state, "scenario_id", "left").join(batteries, "scenario_id", "left")
+            .select("scenario_id", F.coalesce(whole, F.col("first.rule")).alias("refusal"),
+                    F.when(whole.isNull(), F.col("first.battery_id")).alias("battery_id")))
+
+
 # --- schedule audit -------------------------------------------------------
 
 def audit_schedule(schedule: DataFrame, net: DataFrame, limits: DataFrame,

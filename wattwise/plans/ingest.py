@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattwise.operators import repair
+from wattwise.operators.checks import first_refusals
 from wattwise.plans.common import write_table
 from wattwise.sources.batteries import BATTERY_COLUMNS, fleet_table, latest_forms
-from wattwise.sources.series import latest_readings, series_from_csv, series_from_text
+from wattwise.sources.series import all_series, latest_readings, series_from_csv, series_from_text
 from wattwise.sources.tables import Tables
 
 
@@ -47,6 +49,20 @@ def build_fleet_table(spark: SparkSession, data_dir: str,
     return write_table(fleet_table(t.battery_forms, t.battery_ratings), "fleet", out_dir)
 
 
+def repair_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every series of all channels, complete: lost and bad readings filled from their neighbours."""
+    t = Tables(spark, data_dir)
+    return write_table(repair.repair_series(all_series(t.series_points, t.series_text, t.load_files)),
+                       "repaired_series", out_dir)
+
+
+def form_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scenario the first input that its submitter must mend, NULL when none."""
+    t = Tables(spark, data_dir)
+    return first_refusals(t.scenarios, all_series(t.series_points, t.series_text, t.load_files),
+                          fleet_table(t.battery_forms, t.battery_ratings))
+
+
 def validate_scenarios(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Every issue of every scenario; invalid scenarios are quarantined.

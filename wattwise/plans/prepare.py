@@ -53,14 +53,15 @@ def inputs_version(spark: SparkSession, data_dir: str) -> str:
     return f"{n}:{total}"
 
 
-# Folders of inputs that this process prepared, by application and version.
-_folders: dict[tuple[str, str], str] = {}
+# Folders that this process filled, by purpose, application and version of the inputs.
+_folders: dict[tuple[str, str, str], str] = {}
 
 
-def _shared_folder(spark: SparkSession, data_dir: str) -> str:
-    key = spark.sparkContext.applicationId, inputs_version(spark, data_dir)
+def shared_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The application's folder for tables that only depend on the input files."""
+    key = purpose, spark.sparkContext.applicationId, inputs_version(spark, data_dir)
     if key not in _folders:
-        _folders[key] = new_work_dir(spark, "inputs")
+        _folders[key] = new_work_dir(spark, purpose)
     return _folders[key]
 
 
@@ -74,7 +75,7 @@ def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None,
     Without ``work_dir`` all jobs of an application share these tables: what is
     there for the same input files is read, not made again.
     """
-    folder = work_dir or _shared_folder(spark, data_dir)
+    folder = work_dir or shared_folder(spark, data_dir, "inputs")
     t = Tables(spark, data_dir)
 
     def table(name: str, build: Callable[[], DataFrame], write: bool = True) -> DataFrame:

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from wattwise.operators.fleet import dispatch_fleet
 from wattwise.operators.single import single_rule
-from wattwise.plans.prepare import finished, inputs_version, prepare, routing
+from wattwise.plans.prepare import finished, inputs_version, prepare, routing, shared_folder
 from wattwise.schemas import SCHEDULE_COLUMNS
-from wattwise.session import new_work_dir
 
 BUCKETS = 1024
 SCENARIOS_PER_CHUNK = 50_000
@@ -56,6 +55,10 @@ class SolveRun:
     def schedule(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.schedule_path).select(*SCHEDULE_COLUMNS)
 
+    def inputs(self, spark: SparkSession, name: str) -> DataFrame:
+        """The run's ``net`` demand or battery ``limits``."""
+        return spark.read.parquet(f"{self.prepared}/{name}").drop("bucket")
+
     def outcome(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.outcome_path).drop("chunk")
 
@@ -135,10 +138,10 @@ def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Run (or resume) the solve job; returns the run with its tables.
 
     Pass the same ``out_dir`` to resume a stopped run; a run with other inputs
-    or settings is refused there.  Without it a fresh folder under the
-    checkpoint root is used.
+    or settings is refused there.  Without it all jobs of an application share a
+    run under the checkpoint root for as long as the input files stay the same.
     """
-    run = SolveRun(out_dir or new_work_dir(spark, "solve"))
+    run = SolveRun(out_dir or shared_folder(spark, data_dir, f"solve-{use_time_limits}"))
     _claim(spark, data_dir, run, use_time_limits)
     _write_prepared(spark, data_dir, run, use_time_limits)
     # The chunking is fixed by the first attempt, so a resumed run keeps the

@@ -1,121 +1,8 @@
 -- Single-battery unserved energy with the battery scaled by k.
-WITH RECURSIVE points AS (
-  SELECT scenario_id, role, source, slot, mwh
-  FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id, role, source, slot
-                                     ORDER BY received_at DESC) AS rn FROM series_points)
-  WHERE rn = 1),
-texts AS (
-  SELECT scenario_id, role, source,
-         regexp_extract_all(text, '-?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?') AS toks
-  FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id, role, source
-                                     ORDER BY entered_at DESC) AS rn FROM series_text)
-  WHERE rn = 1),
-typed AS (
-  SELECT scenario_id, role, source, CAST(unnest(range(len(toks))) AS INTEGER) AS slot,
-         TRY_CAST(unnest(toks) AS DOUBLE) AS mwh
-  FROM texts WHERE len(toks) > 0),
-uploads AS (
-  SELECT scenario_id, demand_column,
-         list_filter(regexp_split_to_array(content, '\r\n|\n|\r'),
-                     lambda x: NOT regexp_matches(x, '^[\s\pZ]*$')) AS lines
-  FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id
-                                     ORDER BY uploaded_at DESC, file_id DESC) AS rn FROM load_files)
-  WHERE rn = 1),
-csv_rows AS (
-  SELECT scenario_id, demand_column,
-         regexp_extract_all(lines[1] || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS header,
-         unnest(lines[2:]) AS line, unnest(range(len(lines) - 1)) AS slot
-  FROM uploads WHERE len(lines) >= 2),
-csv_cells AS (
-  SELECT scenario_id, demand_column, slot, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS cells,
-         unnest(header) AS name, unnest(range(len(header))) AS k
-  FROM csv_rows),
-csv AS (
-  SELECT scenario_id,
-         CASE WHEN CASE WHEN length(name) >= 2 AND starts_with(name, '"') AND ends_with(name, '"') THEN replace(name[2:-2], '""', '"') ELSE name END = demand_column THEN 'demand' ELSE 'supply' END AS role,
-         CASE WHEN length(name) >= 2 AND starts_with(name, '"') AND ends_with(name, '"') THEN replace(name[2:-2], '""', '"') ELSE name END AS source, CAST(slot AS INTEGER) AS slot,
-         CASE WHEN k < len(cells) THEN TRY_CAST(nullif(regexp_extract(CASE WHEN length(cells[k + 1]) >= 2 AND starts_with(cells[k + 1], '"') AND ends_with(cells[k + 1], '"') THEN replace(cells[k + 1][2:-2], '""', '"') ELSE cells[k + 1] END, '^[\s\pZ]*([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))', 1), '') AS DOUBLE) END AS mwh
-  FROM csv_cells),
-series AS (
-  SELECT *, 'points' AS channel FROM points
-  UNION ALL SELECT *, 'text' FROM typed
-  UNION ALL SELECT *, 'csv' FROM csv),
-forms AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id, battery_id
-                                              ORDER BY edited_at DESC) AS rn FROM battery_forms)
-  WHERE rn = 1),
-fleet AS (
-  SELECT scenario_id, battery_id, TRY_CAST(nullif(regexp_extract(capacity, '^[\s\pZ]*([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))', 1), '') AS DOUBLE) AS capacity_mwh, TRY_CAST(nullif(regexp_extract(level, '^[\s\pZ]*([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))', 1), '') AS DOUBLE) AS initial_level,
-         TRY_CAST(nullif(regexp_extract(charge_hours, '^[\s\pZ]*([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))', 1), '') AS DOUBLE) AS charge_hours, TRY_CAST(nullif(regexp_extract(discharge_hours, '^[\s\pZ]*([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))', 1), '') AS DOUBLE) AS discharge_hours,
-         TRY_CAST(nullif(regexp_extract(efficiency, '^[\s\pZ]*([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?))', 1), '') AS DOUBLE) AS efficiency
-  FROM forms
-  UNION ALL
-  SELECT DISTINCT scenario_id, battery_id, capacity_mwh, initial_level,
-         CASE WHEN max_charge_mw = 0 THEN NULL ELSE capacity_mwh / max_charge_mw END,
-         CASE WHEN max_discharge_mw = 0 THEN NULL ELSE capacity_mwh / max_discharge_mw END,
-         efficiency
-  FROM battery_ratings),
-per_slot AS (
-  SELECT scenario_id, role, source, slot, count(*) AS n FROM series GROUP BY ALL),
-per_series AS (
-  SELECT scenario_id, role, source, sum(n) AS length, count(*) AS distinct_slots,
-         min(slot) AS lo, max(slot) AS hi
-  FROM per_slot GROUP BY ALL),
-demand_len AS (
-  SELECT scenario_id, max(length) AS dlen FROM per_series WHERE role = 'demand' GROUP BY ALL),
-issues AS (
-  SELECT scenario_id, 'no_demand' AS rule, CAST(NULL AS INTEGER) AS battery_id,
-         CAST(NULL AS VARCHAR) AS source, CAST(NULL AS INTEGER) AS slot,
-         CAST(NULL AS DOUBLE) AS observed, CAST(NULL AS DOUBLE) AS allowed
-  FROM scenarios WHERE scenario_id NOT IN (SELECT scenario_id FROM demand_len)
-  UNION ALL
-  SELECT p.scenario_id, 'length_mismatch', NULL, p.source, NULL, p.length, d.dlen
-  FROM per_series p JOIN demand_len d USING (scenario_id)
-  WHERE p.role = 'supply' AND p.length <> d.dlen
-    AND p.scenario_id IN (SELECT scenario_id FROM scenarios)
-  UNION ALL
-  SELECT scenario_id, 'bad_slots', NULL, source, NULL, length, hi + 1 FROM per_series
-  WHERE (lo <> 0 OR hi <> length - 1 OR distinct_slots <> length)
-    AND scenario_id IN (SELECT scenario_id FROM scenarios)
-  UNION ALL
-  SELECT scenario_id, 'bad_value', NULL, source, slot, NULL, NULL FROM series
-  WHERE (mwh IS NULL OR isnan(mwh) OR isinf(mwh)) AND scenario_id IN (SELECT scenario_id FROM scenarios)
-  UNION ALL
-  SELECT scenario_id, 'no_batteries', NULL, NULL, NULL, NULL, NULL FROM scenarios
-  WHERE scenario_id NOT IN (SELECT scenario_id FROM fleet)
-  UNION ALL
-  SELECT scenario_id, 'bad_capacity', battery_id, NULL, NULL, NULL, NULL FROM fleet
-  WHERE scenario_id IN (SELECT scenario_id FROM scenarios) AND (capacity_mwh IS NULL OR isnan(capacity_mwh) OR capacity_mwh = 0)
-  UNION ALL
-  SELECT scenario_id, 'bad_level', battery_id, NULL, NULL, NULL, NULL FROM fleet
-  WHERE scenario_id IN (SELECT scenario_id FROM scenarios) AND (initial_level IS NULL OR isnan(initial_level))
-  UNION ALL
-  SELECT scenario_id, 'bad_charge_hours', battery_id, NULL, NULL, NULL, NULL FROM fleet
-  WHERE scenario_id IN (SELECT scenario_id FROM scenarios) AND (charge_hours IS NULL OR isnan(charge_hours) OR NOT charge_hours > 0)
-  UNION ALL
-  SELECT scenario_id, 'bad_discharge_hours', battery_id, NULL, NULL, NULL, NULL FROM fleet
-  WHERE scenario_id IN (SELECT scenario_id FROM scenarios) AND (discharge_hours IS NULL OR isnan(discharge_hours) OR NOT discharge_hours > 0)
-  UNION ALL
-  SELECT scenario_id, 'bad_efficiency', battery_id, NULL, NULL, NULL, NULL FROM fleet
-  WHERE scenario_id IN (SELECT scenario_id FROM scenarios) AND (efficiency IS NULL OR isnan(efficiency) OR efficiency < 0 OR efficiency > 1)
-),
-valid AS (
-  SELECT scenario_id FROM scenarios WHERE scenario_id NOT IN (SELECT scenario_id FROM issues)),
-net AS (
-  SELECT scenario_id, slot,
-         sum(mwh) FILTER (WHERE role = 'demand') - coalesce(sum(mwh) FILTER (WHERE role <> 'demand'), 0)
-           AS net_mwh
-  FROM series WHERE scenario_id IN (SELECT scenario_id FROM valid)
-  GROUP BY scenario_id, slot HAVING count(*) FILTER (WHERE role = 'demand') > 0),
-limits AS (
-  SELECT scenario_id, battery_id, capacity_mwh, initial_level * capacity_mwh AS initial_mwh,
-         capacity_mwh / charge_hours AS max_charge_mw, capacity_mwh / discharge_hours AS max_discharge_mw,
-         efficiency
-  FROM fleet WHERE scenario_id IN (SELECT scenario_id FROM valid)),
-route AS (
-  SELECT scenario_id, count(*) AS n_batteries,
-         bool_and(coalesce(initial_mwh >= 0 AND initial_mwh <= capacity_mwh, false)) AS feasible
-  FROM limits GROUP BY ALL),
+WITH RECURSIVE {{all_series}}
+{{fleet}}
+{{issues}}
+{{solve_inputs}},
 single AS (
   SELECT l.*, m.k FROM limits l
   CROSS JOIN (SELECT CAST(unnest([0.25, 0.5, 1.0, 2.0, 4.0]) AS DOUBLE) AS k) m
