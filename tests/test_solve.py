@@ -122,3 +122,14 @@ def test_sweep_shuffles_hours_before_scales_are_attached(spark, sf001):
     plan = dispatch.unserved_at_scale(blocks, scaled)._jdf.queryExecution().executedPlan().toString()
     above_join = plan[:plan.index("Join")]
     assert "Window" in above_join and "Exchange" not in above_join
+
+
+def test_repaired_scenarios_include_the_valid_ones(spark, sf01):
+    plain = solve_job.solve_scenarios(spark, sf01).toPandas().set_index("scenario_id")
+    repaired = solve_job.solve_repaired_scenarios(spark, sf01).toPandas().set_index("scenario_id")
+    assert repaired.index.is_unique and len(repaired) > len(plain)
+    same = repaired.loc[plain.index]
+    assert (same["status"] == plain["status"]).all() and not same["filled_values"].any()
+    solved = plain["status"] == "optimal"
+    assert same["unserved_mwh"][solved].to_numpy() == pytest.approx(plain["unserved_mwh"][solved].to_numpy(), rel=1e-6, abs=1e-9)
+    assert repaired["filled_values"].drop(plain.index).sum() > 0

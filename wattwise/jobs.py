@@ -13,6 +13,7 @@ JOBS = {
     "repair_series": ingest.repair_series,
     "form_refusals": ingest.form_refusals,
     "solve_scenarios": solve.solve_scenarios,
+    "solve_repaired_scenarios": solve.solve_repaired_scenarios,
     "dispatch_with_time_limits": solve.dispatch_with_time_limits,
     "solve_single_battery_sites": dispatch.solve_single_battery_sites,
     "dispatch_single": dispatch.dispatch_single,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattwise.operators.checks import validate
 from wattwise.operators.limits import battery_limits
 from wattwise.operators.netting import net_demand
+from wattwise.operators.repair import repair_series
 from wattwise.sources.batteries import fleet_table
 from wattwise.sources.series import all_series
 from wattwise.session import new_work_dir
@@ -66,16 +67,19 @@ def shared_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
 
 
 def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-            write_solve_inputs: bool = True) -> Prepared:
+            write_solve_inputs: bool = True, repaired: bool = False) -> Prepared:
     """Read and check every input; write the series, fleet, issues, valid
     scenarios, net demand and limits, so that later stages read them instead of
     deriving them again (net demand and limits only with ``write_solve_inputs``,
     for callers that store their own copies).
 
+    With ``repaired``, lost and bad readings are filled before anything is checked;
+    the series then have a column ``filled`` instead of ``channel``.
+
     Without ``work_dir`` all jobs of an application share these tables: what is
     there for the same input files is read, not made again.
     """
-    folder = work_dir or shared_folder(spark, data_dir, "inputs")
+    folder = work_dir or shared_folder(spark, data_dir, "repaired" if repaired else "inputs")
     t = Tables(spark, data_dir)
 
     def table(name: str, build: Callable[[], DataFrame], write: bool = True) -> DataFrame:
@@ -85,9 +89,14 @@ def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None,
         return materialize(build(), path) if write else build()
 
     scenarios = t.scenarios
-    series = table("series", lambda: all_series(t.series_points, t.series_text, t.load_files))
+
+    def all_channels() -> DataFrame:
+        received = all_series(t.series_points, t.series_text, t.load_files)
+        return repair_series(received) if repaired else received
+
+    series = table("series", all_channels)
     fleet = table("fleet", lambda: fleet_table(t.battery_forms, t.battery_ratings))
-    issues = table("issues", lambda: validate(scenarios, series.drop("channel"), fleet.drop("origin")))
+    issues = table("issues", lambda: validate(scenarios, series.drop("channel", "filled"), fleet.drop("origin")))
     valid = table("valid", lambda: scenarios.select("scenario_id").join(
         issues.select("scenario_id"), "scenario_id", "left_anti"))
     # Net first (one row per scenario and slot), then keep valid scenarios.

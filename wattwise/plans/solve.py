@@ -63,9 +63,9 @@ class SolveRun:
         return spark.read.parquet(self.outcome_path).drop("chunk")
 
 
-def _claim(spark: SparkSession, data_dir: str, run: SolveRun, use_time_limits: bool):
+def _claim(spark: SparkSession, data_dir: str, run: SolveRun, use_time_limits: bool, repaired: bool):
     """Note what a run solves; refuse to go on with other inputs or settings."""
-    asked = (inputs_version(spark, data_dir), use_time_limits)
+    asked = (inputs_version(spark, data_dir) + ":repaired" * repaired, use_time_limits)
     path = f"{run.root}/settings"
     if not finished(spark, path):
         spark.createDataFrame([asked], "inputs string, use_time_limits boolean").coalesce(1).write.mode(
@@ -74,13 +74,13 @@ def _claim(spark: SparkSession, data_dir: str, run: SolveRun, use_time_limits: b
         raise ValueError(f"{run.root} holds a run with other inputs or settings; name another folder")
 
 
-def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool):
+def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repaired: bool):
     for name in ("net", "limits", "routing"):
         if not finished(spark, f"{run.prepared}/{name}"):
             break
     else:
         return
-    p = prepare(spark, data_dir, write_solve_inputs=False)
+    p = prepare(spark, data_dir, write_solve_inputs=False, repaired=repaired)
     route = routing(p.limits, p.net).join(
         p.scenarios.select("scenario_id", "time_limit_s"), "scenario_id")
     if not use_time_limits:
@@ -134,16 +134,19 @@ def _solve_chunk(spark, run: SolveRun, lo: int, hi: int, chunk: int):
 
 def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
           use_time_limits: bool = False,
-          scenarios_per_chunk: int = SCENARIOS_PER_CHUNK) -> SolveRun:
+          scenarios_per_chunk: int = SCENARIOS_PER_CHUNK, repaired: bool = False) -> SolveRun:
     """Run (or resume) the solve job; returns the run with its tables.
 
+    With ``repaired``, lost and bad readings are filled first, which makes more
+    scenarios valid.
+
     Pass the same ``out_dir`` to resume a stopped run; a run with other inputs
     or settings is refused there.  Without it all jobs of an application share a
     run under the checkpoint root for as long as the input files stay the same.
     """
-    run = SolveRun(out_dir or shared_folder(spark, data_dir, f"solve-{use_time_limits}"))
-    _claim(spark, data_dir, run, use_time_limits)
-    _write_prepared(spark, data_dir, run, use_time_limits)
+    run = SolveRun(out_dir or shared_folder(spark, data_dir, f"solve-{use_time_limits}-{repaired}"))
+    _claim(spark, data_dir, run, use_time_limits, repaired)
+    _write_prepared(spark, data_dir, run, use_time_limits, repaired)
     # The chunking is fixed by the first attempt, so a resumed run keeps the
     # same chunk boundaries whatever it is called with.
     plan_path = f"{run.root}/chunks"
@@ -168,6 +171,16 @@ def solve_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "n_slots", "n_batteries")
 
 
+def solve_repaired_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As solve_scenarios, after lost and bad readings are filled; ``filled_values`` counts them."""
+    run = solve(spark, data_dir, repaired=True)
+    series = prepare(spark, data_dir, write_solve_inputs=False, repaired=True).series
+    filled = series.where("filled").groupBy("scenario_id").agg(F.count(F.lit(1)).alias("filled_values"))
+    return run.outcome(spark).join(filled, "scenario_id", "left").select(
+        "scenario_id", "status", "unserved_mwh", "n_slots", "n_batteries",
+        F.coalesce("filled_values", F.lit(0)).alias("filled_values"))
+
+
 def dispatch_with_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """As solve_scenarios, under each scenario's own time limit."""
     run = solve(spark, data_dir, use_time_limits=True)
