@@ -74,7 +74,7 @@ def _claim(spark: SparkSession, data_dir: str, run: SolveRun, use_time_limits: b
         raise ValueError(f"{run.root} holds a run with other inputs or settings; name another folder")
 
 
-def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repaired: bool):
+def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repaired: bool, only: DataFrame | None):
     for name in ("net", "limits", "routing"):
         if not finished(spark, f"{run.prepared}/{name}"):
             break
@@ -87,6 +87,7 @@ def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repai
         route = route.withColumn("time_limit_s", F.lit(None).cast("double"))
     tables = {"net": p.net, "limits": p.limits, "routing": route}
     for name, df in tables.items():
+        df = df.join(only, "scenario_id", "left_semi") if only is not None else df
         (df.withColumn("bucket", _bucket())
          .repartition("bucket").sortWithinPartitions("bucket")
          .write.mode("overwrite").parquet(f"{run.prepared}/{name}"))
@@ -134,11 +135,13 @@ def _solve_chunk(spark, run: SolveRun, lo: int, hi: int, chunk: int):
 
 def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
           use_time_limits: bool = False,
-          scenarios_per_chunk: int = SCENARIOS_PER_CHUNK, repaired: bool = False) -> SolveRun:
+          scenarios_per_chunk: int = SCENARIOS_PER_CHUNK, repaired: bool = False,
+          only: DataFrame | None = None) -> SolveRun:
     """Run (or resume) the solve job; returns the run with its tables.
 
     With ``repaired``, lost and bad readings are filled first, which makes more
-    scenarios valid.
+    scenarios valid.  With ``only``, a table of scenario ids, no others are solved;
+    name an ``out_dir`` of its own for each such set.
 
     Pass the same ``out_dir`` to resume a stopped run; a run with other inputs
     or settings is refused there.  Without it all jobs of an application share a
@@ -146,7 +149,7 @@ def solve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     run = SolveRun(out_dir or shared_folder(spark, data_dir, f"solve-{use_time_limits}-{repaired}"))
     _claim(spark, data_dir, run, use_time_limits, repaired)
-    _write_prepared(spark, data_dir, run, use_time_limits, repaired)
+    _write_prepared(spark, data_dir, run, use_time_limits, repaired, only)
     # The chunking is fixed by the first attempt, so a resumed run keeps the
     # same chunk boundaries whatever it is called with.
     plan_path = f"{run.root}/chunks"

@@ -53,4 +53,9 @@ BATTERIES = _schema(("scenario_id", L), ("battery_id", I), ("capacity_mwh", D),
 ISSUES = _schema(("scenario_id", L), ("rule", S), ("battery_id", I),
                  ("source", S), ("slot", I), ("observed", D), ("allowed", D))
 
+# Tables that later runs bring up to date.
+KEPT_OUTCOME = _schema(("scenario_id", L), ("status", S), ("unserved_mwh", D), ("n_slots", I),
+                       ("n_batteries", I), ("problem", T.DecimalType(38, 0)))
+LOADED_FILES = _schema(("scenario_id", L), ("name", S), ("uploaded_at", TS), ("file_id", L))
+
 SCHEDULE_COLUMNS = [f.name for f in SCHEDULE.fields]
