@@ -45,7 +45,7 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
 class Piece:
     doc: int | None
     start: int
-    ids: bytes
+    ids: bytes | memoryview  # cutting a view copies nothing
     quiet: int  # leading tokens of the document that bear no loss
     doc_tokens: int
 
@@ -76,6 +76,8 @@ class Packer:
             full, piece = piece.cut(size)
             self.close([full])
         if len(piece):
+            # A copy, so that a waiting rest does not hold its whole document.
+            piece.ids = bytes(piece.ids)
             self.pool.append(piece)
 
     def close(self, pieces: list[Piece]) -> None:
@@ -158,7 +160,7 @@ def _pack(file: str | None, limits: tuple[int, int, int], end_id: int, keep_ids:
                 texts = encoded(part.column("text"))
                 for doc, prompt, text in zip(part.column("id").to_pylist(), prompts, texts):
                     ids = prompt + text + end
-                    packer.add(Piece(doc, 0, ids, len(prompt) // 4, len(ids) // 4))
+                    packer.add(Piece(doc, 0, memoryview(ids), len(prompt) // 4, len(ids) // 4))
                     if len(packer.pool) >= POOL:
                         packer.drain(POOL // 2)
                 yield placed()

@@ -38,6 +38,8 @@ ENCODINGS = (
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
      (("[A-Z]", 26 / 64), ("[a-z]", 26 / 64), ("[0-9]", 10 / 64), ("[^A-Za-z0-9]", 2 / 64))),
 )
+# Matches gathered in one list before the lists are joined: adding to a list copies it.
+BLOCK = 128
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -52,7 +54,6 @@ def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     parts = F.arrays_zip(F.slice(gaps, 1, F.size(whole)).alias("gap"), F.transform(whole, F.length).alias("size"),
                          value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
@@ -60,7 +61,18 @@ def _spans(text: Column, pattern: str, group: int = 0) -> Column:
         return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(
             begin.alias("start"), end.alias("end"), x["value"].alias("value"))).alias("found"))
 
-    spans = F.aggregate(parts, start, step, lambda state: state["found"])
+    def placed(parts: Column) -> Column:
+        def block(state: Column, k: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("found"))
+            return F.aggregate(F.slice(parts, k * BLOCK + 1, F.lit(BLOCK)), start, step, lambda end: F.struct(
+                end["at"].alias("at"), F.array_append(state["found"], end["found"]).alias("found")))
+
+        last = F.greatest(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(0), last), start, block, lambda state: F.flatten(state["found"]))
+
+    # As a list of one, the parts are worked out once and not for every block.
+    spans = F.transform(F.array(parts), placed)[0]
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
