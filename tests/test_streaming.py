@@ -1,5 +1,6 @@
 """Streaming jobs end at the batch result, whatever the batches and after a restart."""
 
+import datetime
 import os
 import tempfile
 
@@ -67,6 +68,25 @@ def test_restart_resumes_without_loss_or_duplicates(spark, sf001):
     assert_same_rows(got, want[got.columns], ["scenario_id", "role", "source", "slot"])
 
 
+def _feed(spark, folder, batches):
+    """Readings made up for the test, one file for each batch: (received on day, mwh) of slots 0, 1, ..."""
+    for batch in batches:
+        rows = [(1, "demand", "d", slot, mwh, datetime.datetime(2025, 1, day)) for slot, (day, mwh) in enumerate(batch)]
+        spark.createDataFrame(rows, SERIES_POINTS).coalesce(1).write.mode("append").parquet(f"{folder}/series_points.parquet")
+    return str(folder)
+
+
+LATE = [[(5, 1.0), (5, None), (5, None)], [(3, None), (7, 2.0), (3, 4.0)]]
+
+
+def test_kept_readings_need_no_state_and_late_ones_change_nothing(spark, tmp_path):
+    out = tmp_path / "out"
+    got = stream_series_points(spark, _feed(spark, tmp_path, LATE), str(out), batch_bytes=BATCH).collect()
+    assert {r["slot"]: r["mwh"] for r in got} == {0: 1.0, 1: 2.0, 2: None}
+    assert len(list((out / "table").glob("epoch=*"))) == 2
+    assert not (out / "checkpoint" / "state").exists()
+
+
 def test_net_demand_stream_equals_batch(spark, sf001, split):
     got = stream_net_demand(spark, split, batch_bytes=BATCH).toPandas()
     want = analysis.net_demand(spark, sf001).toPandas()

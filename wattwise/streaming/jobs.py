@@ -1,10 +1,10 @@
 """Streaming jobs over the landed readings and battery forms.
 
-Each job reads its table as a file stream with an explicit schema.  A stateful
-aggregation keeps the current value of every key in Spark's state store, so a
-batch reads and writes only the state that it touches.  Progress and state lie
-in a checkpoint folder: a stopped job restarts where it stopped.  The functions
-return the final tables once the stream has caught up.
+Each job reads its table as a file stream with an explicit schema.  Progress lies
+in a checkpoint folder: a stopped job restarts where it stopped.  Readings are too
+many for a state store: every batch adds its latest one per key to a table, where
+the one received last is current.  Hours and batteries have their state in Spark's
+state store.  The functions return the final tables once the stream has caught up.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from wattwise.session import new_work_dir
 from wattwise.sources.batteries import BATTERY_COLUMNS, fleet_table, latest_forms
 from wattwise.sources.series import SERIES_KEY, latest_readings
 from wattwise.sources.tables import read_table, table_path
-from wattwise.streaming.tables import newest, stream_path, write_epoch
+from wattwise.streaming.tables import current_readings, newest, stream_path, write_epoch
 
 POINT_COLUMNS = [*SERIES_KEY, "mwh", "received_at"]
 # Input files of one batch, together.
@@ -45,6 +45,21 @@ def _run(changes: DataFrame, handle: Callable[[DataFrame, int], object], root: s
      .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
 
+def _keep_readings(points: DataFrame, root: str) -> str:
+    """Add every batch's latest reading per key to a table; returns its path."""
+    path = f"{root}/table"
+    _run(points, _adaptive(lambda rows, epoch_id: write_epoch(latest_readings(rows), path, epoch_id)), root)
+    return path
+
+
+def _adaptive(handle: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], object]:
+    """``handle`` with adaptive execution, which a stream's own session turns off."""
+    def adaptive(rows: DataFrame, epoch_id: int):
+        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        handle(rows, epoch_id)
+    return adaptive
+
+
 def _kept_current(changes: DataFrame, key: list[str], root: str) -> DataFrame:
     """Write what each batch changes; returns the current rows."""
     path = f"{root}/table"
@@ -56,8 +71,8 @@ def stream_series_points(spark: SparkSession, data_dir: str, out_dir: str | None
                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep one current reading per key as readings stream in; returns the table."""
     points = _stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes)
-    table = _kept_current(latest_readings(points), SERIES_KEY, out_dir or new_work_dir(spark, "stream_series"))
-    return table.select(*POINT_COLUMNS)
+    path = _keep_readings(points, out_dir or new_work_dir(spark, "stream_series"))
+    return current_readings(spark, path).select(*POINT_COLUMNS)
 
 
 def stream_net_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,15 +1,17 @@
 """Tables that a stream writes batch by batch.
 
-What a stream must remember lies in Spark's state store.  A batch only writes
-the rows that it changed, into a folder of its own, which a replayed batch
-replaces.  The newest row of a key is the current one.
+A batch writes its rows into a folder of its own, which a replayed batch replaces.
+The newest row of a key is the current one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattwise.plans.prepare import finished
+from wattwise.sources.series import SERIES_KEY, latest_readings
+
 
 def write_epoch(rows: DataFrame, path: str, epoch_id: int, *parts: str) -> str:
     """Write a batch's rows, in a folder for each value of ``parts``; returns where."""
@@ -18,13 +20,34 @@ def write_epoch(rows: DataFrame, path: str, epoch_id: int, *parts: str) -> str:
     return folder
 
 
-def newest(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The row of the latest batch for each key."""
+def newest(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
+    """The row of each key that comes last by ``order``, then by batch."""
     values = [c for c in rows.columns if c not in (*key, "epoch")]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
+    by = F.struct(*order, "epoch") if order else F.col("epoch")
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), by).alias("v"))
     return latest.select(*key, "v.*")
 
 
+def one_batch(spark: SparkSession, path: str) -> bool:
+    """Whether the table holds the first batch only; batches are numbered from 0."""
+    return not finished(spark, f"{path}/epoch=1")
+
+
+def current_readings(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """The current reading of each key, of a table whose batches each hold a key once.
+
+    With ``only``, just those for which it holds now.
+    """
+    rows = spark.read.parquet(path).drop("epoch")
+    if one_batch(spark, path):
+        return rows if only is None else rows.where(only)
+    if only is None:
+        return latest_readings(rows)
+    # Others never had such a value.
+    ever = rows.where(only).select(*SERIES_KEY).distinct()
+    return latest_readings(rows.join(ever, SERIES_KEY, "left_semi")).where(only)
+
+
 def stream_path(path: str) -> str:
     """A file or folder path as a one-entry glob, which the file stream source accepts."""
     path = path.rstrip("/")
