@@ -107,6 +107,13 @@ def test_reading_issues_stream(spark, sf001, split):
             assert kind == want
 
 
+def test_issues_need_no_state_and_late_readings_change_nothing(spark, tmp_path):
+    out = tmp_path / "out"
+    got = stream_reading_issues(spark, _feed(spark, tmp_path, LATE), str(out), batch_bytes=BATCH).collect()
+    assert [(r["slot"], r["kind"]) for r in got] == [(2, "null")]
+    assert not (out / "checkpoint" / "state").exists()
+
+
 def test_battery_edits_stream_equals_batch(spark, sf001, split):
     got = stream_battery_edits(spark, split, batch_bytes=BATCH).toPandas()
     want = ingest.ingest_battery_forms(spark, sf001).toPandas()

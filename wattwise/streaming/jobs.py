@@ -100,20 +100,15 @@ def stream_reading_issues(spark: SparkSession, data_dir: str, out_dir: str | Non
                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep the list of current readings that are missing, NaN or infinite.
 
-    Only keys that ever had a bad value are written: a good value must clear
-    an earlier issue, and all others never had one.
+    Good readings are kept too: one that was received later clears an issue,
+    whichever of them arrives first.
     """
-    def kind(mwh):
-        return (F.when(mwh.isNull(), "null").when(F.isnan(mwh), "nan")
-                .when(F.abs(mwh) == float("inf"), "infinite"))
-
+    mwh = F.col("mwh")
+    kind = (F.when(mwh.isNull(), "null").when(F.isnan(mwh), "nan")
+            .when(F.abs(mwh) == float("inf"), "infinite"))
     points = _stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes)
-    latest = points.groupBy(*SERIES_KEY).agg(
-        F.max_by("mwh", "received_at").alias("mwh"), F.max("received_at").alias("received_at"),
-        F.bool_or(kind(F.col("mwh")).isNotNull()).alias("ever"))
-    changes = latest.where("ever").select(*SERIES_KEY, kind(F.col("mwh")).alias("kind"), "received_at")
-    table = _kept_current(changes, SERIES_KEY, out_dir or new_work_dir(spark, "stream_issues"))
-    return table.where(F.col("kind").isNotNull())
+    path = _keep_readings(points, out_dir or new_work_dir(spark, "stream_issues"))
+    return current_readings(spark, path, kind.isNotNull()).select(*SERIES_KEY, kind.alias("kind"), "received_at")
 
 
 def stream_battery_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
