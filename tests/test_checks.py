@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from wattwise.operators.checks import audit_schedule, status_mismatch, validate
+from wattwise.operators.checks import audit_schedule, check_series, status_mismatch, validate
 from wattwise.operators.limits import battery_limits
 from wattwise.operators.netting import net_demand
 from wattwise.operators.reports import battery_status, fleet_totals, power_history, service_class
@@ -145,3 +145,14 @@ def test_service_classes_of_the_optimal_plan(spark):
     over = spark.createDataFrame(_edit(2, discharge_mwh=4.0), SCHEDULE)
     row = service_class(fleet_totals(over, net)).where(F.col("hour_ending") == 3).first()
     assert (row.service_class, row.gap_mwh) == ("over_served", 1.0)
+
+
+def test_distinct_slots_are_counted_exactly_without_shuffling_each(spark, capsys):
+    slots = {1: [0, 1, 2], 2: [0, 2, 2], 3: [-1, 0, 1], 4: [*range(130)], 5: [*range(64), 64, 64], 6: [0, 64, 128]}
+    rows = [(i, "demand", "d", slot, 1.0) for i, found in slots.items() for slot in found]
+    series = spark.createDataFrame(rows, SERIES)
+    ids = spark.createDataFrame([(i,) for i in slots], "scenario_id long")
+    found = check_series(ids, series)
+    assert {(r["scenario_id"], r["rule"]) for r in found.collect()} == {(i, "bad_slots") for i in (2, 3, 5, 6)}
+    found.explain()
+    assert "distinct slot" not in capsys.readouterr().out

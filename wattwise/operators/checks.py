@@ -44,11 +44,17 @@ def check_series(scenario_ids: DataFrame, series: DataFrame) -> DataFrame:
     """
     # Aggregate first and restrict to the scenarios afterwards: a scenario
     # holding a large share of all rows is then already reduced to one row per
-    # series before any join on scenario_id.
-    per_series = (series.groupBy("scenario_id", "role", "source")
-                  .agg(F.count(F.lit(1)).alias("length"),
-                       F.count_distinct("slot").alias("distinct_slots"),
-                       F.min("slot").alias("lo"), F.max("slot").alias("hi"))
+    # series before any join on scenario_id.  Distinct slots are counted as bits,
+    # one number for 64 slots, so that no row is shuffled for them.
+    slot = F.col("slot")
+    bit = F.expr("shiftleft(1L, slot & 63)")
+    words = (series.groupBy("scenario_id", "role", "source", F.shiftright(slot, 6).alias("word"))
+             .agg(F.count(F.lit(1)).alias("length"), F.bit_or(bit).alias("slots"),
+                  F.min(slot).alias("lo"), F.max(slot).alias("hi")))
+    per_series = (words.groupBy("scenario_id", "role", "source")
+                  .agg(F.sum("length").alias("length"),
+                       F.coalesce(F.sum(F.bit_count("slots")), F.lit(0)).alias("distinct_slots"),
+                       F.min("lo").alias("lo"), F.max("hi").alias("hi"))
                   .join(scenario_ids, "scenario_id", "left_semi"))
     demand = (per_series.where(F.col("role") == "demand")
               .groupBy("scenario_id").agg(F.max("length").alias("demand_length")))
