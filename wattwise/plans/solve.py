@@ -81,17 +81,21 @@ def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repai
     else:
         return
     p = prepare(spark, data_dir, write_solve_inputs=False, repaired=repaired)
-    route = routing(p.limits, p.net).join(
-        p.scenarios.select("scenario_id", "time_limit_s"), "scenario_id")
-    if not use_time_limits:
-        route = route.withColumn("time_limit_s", F.lit(None).cast("double"))
-    tables = {"net": p.net, "limits": p.limits, "routing": route}
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame):
         df = df.join(only, "scenario_id", "left_semi") if only is not None else df
         (df.withColumn("bucket", _bucket())
          .repartition("bucket").sortWithinPartitions("bucket")
          .write.mode("overwrite").parquet(f"{run.prepared}/{name}"))
 
+    write("net", p.net)
+    write("limits", p.limits)
+    route = routing(run.inputs(spark, "limits"), run.inputs(spark, "net")).join(
+        p.scenarios.select("scenario_id", "time_limit_s"), "scenario_id")
+    if not use_time_limits:
+        route = route.withColumn("time_limit_s", F.lit(None).cast("double"))
+    write("routing", route)
+
 
 def _solve_chunk(spark, run: SolveRun, lo: int, hi: int, chunk: int):
     def read(name):
