@@ -120,8 +120,9 @@ def test_battery_edits_stream_equals_batch(spark, sf001, split):
     assert_same_rows(got, want[got.columns], ["scenario_id", "battery_id"])
 
 
-def test_single_dispatch_stream_equals_batch(spark, sf001, split):
-    got = stream_single_dispatch(spark, split, batch_bytes=BATCH).toPandas()
+def test_single_dispatch_stream_equals_batch(spark, sf001, split, tmp_path):
+    got = stream_single_dispatch(spark, split, str(tmp_path), batch_bytes=BATCH).toPandas()
+    assert not (tmp_path / "checkpoint" / "state").exists()
     want = dispatch.dispatch_single(spark, sf001).toPandas()
     points = set(pd.read_parquet(os.path.join(sf001, "series_points.parquet")).scenario_id)
     want = want[want.scenario_id.isin(points)]

@@ -25,7 +25,7 @@ from wattwise.session import new_work_dir
 from wattwise.sources.batteries import BATTERY_COLUMNS, fleet_table, latest_forms
 from wattwise.sources.series import SERIES_KEY, latest_readings
 from wattwise.sources.tables import read_table, table_path
-from wattwise.streaming.tables import current_readings, newest, stream_path, write_epoch
+from wattwise.streaming.tables import current_readings, newest, one_batch, stream_path, write_epoch
 
 POINT_COLUMNS = [*SERIES_KEY, "mwh", "received_at"]
 # Input files of one batch, together.
@@ -126,7 +126,8 @@ def series_of(changed: DataFrame, path: str) -> DataFrame:
     parts = [row["part"] for row in changed.select("part").distinct().collect()]
     stored = changed.sparkSession.read.schema(StructType([*changed.schema, StructField("epoch", LongType())])).parquet(path)
     ids = changed.select("scenario_id").distinct()
-    return newest(stored.where(F.col("part").isin(parts)).drop("part").join(ids, "scenario_id", "left_semi"), SERIES_KEY)
+    return newest(stored.where(F.col("part").isin(parts)).drop("part").join(ids, "scenario_id", "left_semi"),
+                  SERIES_KEY, "received_at")
 
 
 def stream_single_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -144,20 +145,21 @@ def stream_single_dispatch(spark: SparkSession, data_dir: str, out_dir: str | No
     scenarios = read_table(spark, data_dir, "scenarios")
     fleet = materialize(fleet_table(read_table(spark, data_dir, "battery_forms"),
                                     read_table(spark, data_dir, "battery_ratings")).drop("origin"), f"{work}/fleet")
-    points = latest_readings(_stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes))
+    points = _stream(spark, data_dir, "series_points", SERIES_POINTS, batch_bytes)
     part = F.pmod(F.xxhash64("scenario_id"), F.lit(SERIES_PARTS)).cast("int")
 
     def handle(rows: DataFrame, epoch_id: int):
-        rows = rows.withColumn("part", part)
+        rows = latest_readings(rows).withColumn("part", part)
         # Read by the caller's session: a stream's own one plans without adaptive execution.
         changed = spark.read.schema(rows.schema).parquet(write_epoch(rows, series, epoch_id, "part"))
-        current = materialize(series_of(changed, series), f"{work}/series")
+        first = one_batch(spark, series)
+        current = changed if first else materialize(series_of(changed, series), f"{work}/series")
         ids = changed.select("scenario_id").distinct()
         touched = scenarios.join(ids, "scenario_id", "left_semi")
         batteries = fleet.join(ids, "scenario_id", "left_semi")
         valid = materialize(touched.select("scenario_id").join(
             validate(touched, current, batteries), "scenario_id", "left_anti"), f"{work}/valid")
-        net = materialize(net_demand(current.join(valid, "scenario_id", "left_semi")), f"{work}/net")
+        net = materialize(net_demand(current).join(valid, "scenario_id", "left_semi"), f"{work}/net")
         limits = battery_limits(batteries.join(valid, "scenario_id", "left_semi"))
         ones = routing(limits, net).where((F.col("n_batteries") == 1) & F.col("feasible"))
         limits = limits.join(ones, "scenario_id", "left_semi")
@@ -165,6 +167,6 @@ def stream_single_dispatch(spark: SparkSession, data_dir: str, out_dir: str | No
         write_epoch(settled.join(limits.select("scenario_id", "battery_id"), "scenario_id").select(*SCHEDULE_COLUMNS),
                     schedule, epoch_id)
 
-    _run(points, handle, root)
+    _run(points, _adaptive(handle), root)
     last = spark.read.parquet(series).groupBy("scenario_id").agg(F.max("epoch").alias("epoch"))
     return spark.read.parquet(schedule).join(last, ["scenario_id", "epoch"]).select(*SCHEDULE_COLUMNS)
