@@ -55,3 +55,9 @@ def test_filters_reach_the_scan(spark, sf001):
     df = read_table(spark, sf001, "series_points").where("role = 'demand' AND slot < 24")
     text = _formatted(spark, df)
     assert re.search(r"PushedFilters: \[.*EqualTo\(role,demand\).*LessThan\(slot,24\)", text)
+
+
+def test_the_inventory_does_not_sort_readings(spark, sf001):
+    plan = _plan(analysis.scenario_inventory(spark, sf001))
+    assert re.search(r"HashAggregate\(keys=\[scenario_id#\d+L, role#\d+, source#\d+, channel#\d+\]", plan)
+    assert "first(channel" not in plan

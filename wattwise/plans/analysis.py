@@ -176,10 +176,13 @@ def scenario_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scenario: series channel, number of series, horizon, fleet size, readiness."""
     s = SolveInputs(spark, data_dir)
     p = s.p
-    series = (p.series.groupBy("scenario_id")
-              .agg(F.first("channel").alias("channel"),
+    # One row per series first: text in an aggregate would have every reading sorted.
+    series = (p.series.groupBy("scenario_id", "role", "source", "channel").agg(F.count(F.lit(1)).alias("length"))
+              .groupBy("scenario_id")
+              .agg(F.min("channel").alias("channel"),
                    F.count_distinct("role", "source").cast("int").alias("n_series"),
-                   F.count(F.when(F.col("role") == "demand", 1)).cast("int").alias("n_demand")))
+                   F.coalesce(F.sum(F.when(F.col("role") == "demand", F.col("length"))), F.lit(0))
+                   .cast("int").alias("n_demand")))
     fleet = p.fleet.groupBy("scenario_id").agg(F.count(F.lit(1)).cast("int").alias("n_batteries"))
     issues = p.issues.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("n_issues"))
     return (p.scenarios.select("scenario_id")
