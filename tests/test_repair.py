@@ -42,3 +42,10 @@ def test_the_first_refusal_counts(spark):
     assert sorted(tuple(r) for r in made.collect()) == [
         (1, "no_demand", None), (2, "length_mismatch", None), (3, "no_batteries", None),
         (4, "bad_discharge_hours", 0), (5, "bad_level", 0), (6, None, None)]
+
+
+def test_a_repair_reads_its_series_once(spark):
+    """Blocks learn of one another without a second pass over the readings."""
+    rows = spark.createDataFrame([(1, "supply", "s", j, 1.0) for j in (0, 1500)], SERIES)
+    plan = repair_series(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1 and "Join" not in plan

@@ -1,13 +1,13 @@
 """Completing series: lost and bad readings are filled from their neighbours.
 
-A series is cut into blocks of slots.  Every block learns the nearest good value
-before and after it from one row per block, so a gap may span many blocks, and
-the slots of a very long series spread over many tasks.
+A series is cut into blocks of slots, one row each.  Every block learns the nearest
+good value before and after it from the other blocks, so a gap may span many blocks.
+Within a block, each good value is followed by the slots up to the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_SLOTS = 512
@@ -24,29 +24,35 @@ def repair_series(series: DataFrame, block_slots: int = BLOCK_SLOTS) -> DataFram
     """
     good = F.when(F.abs("mwh") < float("inf"), F.struct("slot", "mwh"))
     found = (series.where("slot >= 0").withColumn("block", F.expr(f"slot div {block_slots}").cast("int"))
-             .groupBy(*KEY, "block").agg(
-                 F.max("slot").alias("last"), F.min(good).alias("first_good"), F.max(good).alias("last_good"),
-                 F.array_sort(F.collect_list(good)).alias("values")))
+             .groupBy(*KEY, "block").agg(F.max("slot").alias("last"), F.array_sort(F.collect_list(good)).alias("values")))
     # Of rows that repeat a slot, the least value counts.
-    found = found.withColumn("values", F.map_from_entries(F.filter(
-        "values", lambda x, k: (k == 0) | (F.get("values", k - 1)["slot"] != x["slot"]))))
-    ends = found.groupBy(*KEY).agg(F.max("last").alias("end"))
-    every = ends.select(*KEY, "end", F.explode(F.expr(f"sequence(0, cast(end div {block_slots} as int))")).alias("block"))
-    blocks = Window.partitionBy(*KEY).orderBy("block")
-    around = every.join(found, [*KEY, "block"], "left").select(
-        *KEY, "block", "end", "values",
-        F.last("last_good", ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first_good", ignorenulls=True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
-    slots = around.select(*KEY, "block", "earlier", "later", "values", F.explode(F.sequence(
-        F.col("block") * block_slots, F.least("end", (F.col("block") + 1) * block_slots - 1))).alias("slot"))
-    slots = slots.withColumn("mwh", F.try_element_at("values", "slot")).drop("values")
-    within = Window.partitionBy(*KEY, "block").orderBy("slot")
-    known = F.when(F.col("mwh").isNotNull(), F.struct("slot", "mwh"))
-    before = F.coalesce(F.last(known, ignorenulls=True).over(within), "earlier")
-    after = F.coalesce(F.first(known, ignorenulls=True).over(within.rowsBetween(0, Window.unboundedFollowing)), "later")
+    found = found.withColumn("values", F.filter(
+        "values", lambda x, k: (k == 0) | (F.get("values", k - 1)["slot"] != x["slot"])))
+    blocks = f"over (partition by {', '.join(KEY)} order by block)"
+    around = found.select(
+        *KEY, "block", "last", "values", F.expr(f"lag(block, 1, -1) {blocks}").alias("block_before"),
+        F.expr(f"lead(block) {blocks}").isNull().alias("is_last"),
+        F.expr(f"lag(get(values, size(values) - 1)) ignore nulls {blocks}").alias("earlier"),
+        F.expr(f"lead(get(values, 0)) ignore nulls {blocks}").alias("later"))
+    # Blocks without any row come with the next one that has some.
+    every = around.select(*KEY, "last", "is_last", "earlier", F.col("block").alias("found_block"), F.col("values").alias("found"),
+                          F.col("later").alias("found_later"), F.explode(F.sequence(F.col("block_before") + 1, "block")).alias("block"))
+    own = F.col("block") == F.col("found_block")
+    every = every.select(
+        *KEY, "earlier", F.when(own, F.col("found")).otherwise(F.slice("found", 1, 0)).alias("values"),
+        F.when(own, F.col("found_later")).otherwise(F.coalesce(F.get("found", F.lit(0)), "found_later")).alias("later"),
+        (F.col("block") * block_slots).alias("begin"),
+        F.when(own & F.col("is_last"), F.col("last")).otherwise((F.col("block") + 1) * block_slots - 1).alias("end"))
+    # Stretches of slots between two good values, the first of which is the stretch's first slot or lies before the block.
+    stretches = every.select(*KEY, "begin", "end", F.explode(F.arrays_zip(
+        F.concat(F.array("earlier"), "values").alias("a"), F.concat("values", F.array("later")).alias("b"))).alias("x"))
     a, b = F.col("a"), F.col("b")
+    stretches = stretches.select(*KEY, "begin", "end", F.col("x.a").alias("a"), F.col("x.b").alias("b"))
+    first = F.greatest("begin", a["slot"])
+    last = F.least("end", b["slot"] - 1)
+    slots = stretches.where(first <= last).select(*KEY, "a", "b", F.explode(F.sequence(first, last)).alias("slot"))
     share = (F.col("slot") - a["slot"]) / (b["slot"] - a["slot"])
-    line = F.when(a.isNull(), b["mwh"]).when(b.isNull(), a["mwh"]).otherwise(a["mwh"] * (1 - share) + b["mwh"] * share)
-    filled = F.col("mwh").isNull() & (a.isNotNull() | b.isNotNull())
-    return slots.withColumn("a", before).withColumn("b", after).select(
-        *KEY, "slot", F.coalesce("mwh", line).alias("mwh"), filled.alias("filled"))
+    kept = F.coalesce(F.col("slot") == a["slot"], F.lit(False))
+    line = (F.when(kept | b.isNull(), a["mwh"]).when(a.isNull(), b["mwh"])
+            .otherwise(a["mwh"] * (1 - share) + b["mwh"] * share))
+    return slots.select(*KEY, "slot", line.alias("mwh"), (~kept & (a.isNotNull() | b.isNotNull())).alias("filled"))
