@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from wattwise.plans import dispatch, ingest
 from wattwise.session import new_work_dir
+from wattwise.sources import series
 from wattwise.sources.series import latest_readings
 from wattwise.sources.tables import read_table
 
@@ -99,3 +100,14 @@ def test_minimum_capacity_is_within_one_percent_of_the_smallest(spark, sf001):
             lo, hi = (lo, mid) if meets(mid) else (mid, hi)
         assert meets(row.k_found)
         assert row.k_found <= 1.01 * hi + 0.001
+
+
+def test_no_task_picks_the_latest_of_too_many_readings(spark, monkeypatch):
+    monkeypatch.setattr(series, "READINGS_PER_TASK", 1000)
+    points = spark.range(40_000).select(
+        (F.col("id") % 50).alias("scenario_id"), F.lit("demand").alias("role"), F.lit("d").alias("source"),
+        (F.col("id") / 50).cast("int").alias("slot"), F.lit(1.0).alias("mwh"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("received_at"))
+    latest = series.latest_readings(points)
+    assert latest.count() == 40_000
+    assert latest.rdd.getNumPartitions() == 40
