@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wattwise.operators.checks import audit_schedule
 from wattwise.operators.fleet import BATTERY_FIELDS, dispatch_fleet, fleet_problems, minimum_cut, with_proofs
@@ -69,3 +70,13 @@ def test_infinite_limits_go_to_the_solver(spark):
     limits = spark.createDataFrame([(1, 0, float("inf"), 0.0, 1.0, 9.0, 1.0), (1, 1, 2.0, 0.0, 1.0, 1.0, 1.0)], LIMITS)
     assert not with_proofs(fleet_problems(net, limits)).first()["settled"]
     assert dispatch_fleet(net, limits).agg({"discharge_mwh": "sum"}).first()[0] == pytest.approx(2.0)
+
+
+def test_each_horizon_is_folded_once_for_its_proof(spark):
+    net = spark.range(8).select(F.lit(1).cast("long").alias("scenario_id"), F.col("id").cast("int").alias("slot"),
+                                (F.col("id") - 4.0).alias("net_mwh"))
+    limits = spark.createDataFrame([(1, k, 2.0, 1.0, 1.0, 1.0, 0.9 - k / 10) for k in range(2)],
+                                   "scenario_id long, battery_id int, capacity_mwh double, initial_mwh double, "
+                                   "max_charge_mw double, max_discharge_mw double, efficiency double")
+    plan = with_proofs(fleet_problems(net, limits).repartition(4, "scenario_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS cascade#") == 1

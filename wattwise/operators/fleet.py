@@ -173,10 +173,12 @@ _MINIMUM_CUT = """
 """
 
 
-def minimum_cut(problems: DataFrame) -> DataFrame:
+def minimum_cut(problems: DataFrame, wanted: Column | None = None) -> DataFrame:
     """``problems`` with ``cut_mwh``: the least unserved energy of any schedule, for
-    fleets of one efficiency and at most MOST_CUT_BATTERIES batteries; else NULL."""
+    fleets of one efficiency and at most MOST_CUT_BATTERIES batteries; else NULL.
+    With ``wanted``, only where that holds."""
     fits = F.expr(f"size(batteries) <= {MOST_CUT_BATTERIES} and forall(batteries, b -> b.efficiency = batteries[0].efficiency)")
+    fits = fits if wanted is None else wanted & fits
     given = problems.columns
     return (problems
             .withColumn("cells", F.expr("transform(batteries, (b, k) -> struct(shiftleft(1, k) as bit, b))"))
@@ -204,10 +206,10 @@ def with_proofs(problems: DataFrame) -> DataFrame:
 
     def meets(bound):
         return F.coalesce(F.col("cascade.unserved") - bound <= PROOF * F.greatest(F.lit(1.0), bound), F.lit(False))
-    done = bounded.where(meets(F.col("pooled_mwh"))).withColumn("settled", F.lit(True))
-    rest = minimum_cut(bounded.where(~meets(F.col("pooled_mwh"))))
-    rest = rest.withColumn("settled", F.col("finite") & meets(F.col("cut_mwh"))).drop("cut_mwh")
-    return done.unionByName(rest)
+    # No filter on the bound: Spark would fold every horizon once more for it, ahead of the shuffle.
+    bounded = bounded.withColumn("settled", meets(F.col("pooled_mwh")))
+    return (minimum_cut(bounded, ~F.col("settled"))
+            .withColumn("settled", F.col("settled") | (F.col("finite") & meets(F.col("cut_mwh")))).drop("cut_mwh"))
 
 
 def _settled_schedules(problems: DataFrame) -> DataFrame:
