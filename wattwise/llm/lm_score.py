@@ -9,70 +9,82 @@ are read deep and rare ones shallow.  The sum over a text's bytes and its end is
 the logarithm of its probability, or its code length.
 
 The model reads a text as its words in lower case, one blank behind each.  A
-byte with the bytes before it is a window.  Texts are kept in blocks; each block
-counts its distinct windows and words once, and only these, not those of all
-texts, are joined with counts and scores.
+byte with the bytes before it is a window.  Texts are kept in blocks.  A block
+lists its distinct windows and words once, in order, and deals the lists to parts
+by their contexts.  Each part learns from the lists of all blocks and gives every
+block its values back in the order of its list, so no window travels twice.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
+
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wattwise.llm.storage import discard, stored, table
-from wattwise.llm.words import Words, slices, split_words
+from wattwise.llm.storage import stored, table
+from wattwise.llm.words import BLANKS, LOWER, Words, mix, slices, split_words, text_bytes
 
 DEPTH = 7
 # Text whose windows one task holds at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 # Text that is split into windows at a time; its arrays take many times as much.
 SLICE_BYTES = 1 << 20
-BATCH_ROWS = 250_000
+# Parts that the lists of a block are dealt to.
+PARTS = 256
+PART_OF_PAIR = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(PARTS)).astype(np.uint16)
 BLANK = 0x20
 # Stands before every text: a line feed, which no word has.
 START = 0x0A
 # Key of a text's end among those of its words.
 END = 0
 
-BLOCKS = "block long, id long, train boolean, text string, word boolean, key long, count long"
+BLOCKS = "block string, id array<long>, train array<boolean>, size array<long>, text binary"
+LISTS = "block string, word boolean, part int, keys binary, counts binary"
+PART = ("word boolean, part int, keys binary, counts binary, blocks array<string>, places array<binary>, tokens long, known long, "
+        "tops array<struct<last: int, node: int, zeros: double, ones: double, total: double>>")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers: all their first bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of the given sizes: which row each element is in, and its place there."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
-def _rows(block: int, **columns):
-    """Some columns of a block as batches of the common table."""
-    kinds = {"id": pa.int64(), "train": pa.bool_(), "text": pa.string(), "word": pa.bool_(), "key": pa.int64(), "count": pa.int64()}
-    n = len(next(iter(columns.values())))
-    arrays = [pa.array(columns[x]).cast(kind) if x in columns else pa.nulls(n, kind) for x, kind in kinds.items()]
-    rows = pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *arrays], ["block", *kinds])
-    for i in range(0, n, BATCH_ROWS):
-        yield rows.slice(i, BATCH_ROWS)
+def _packed_steps(ascending: np.ndarray) -> bytes:
+    return _packed(np.diff(ascending, prepend=0))
 
 
-def _blocks():
-    """Numbers for blocks that no other partition gives."""
-    first = TaskContext.get().partitionId() << 33
-    while True:
-        yield first
-        first += 1
+def _unpacked_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.int64))
 
 
-def _joined(words: Words) -> pa.Array:
+def _joined(texts: pa.Array) -> pa.Array:
     """Each text as the model reads it: the start, then every word with a blank behind it."""
-    length = words.end - words.start
-    owner, place = _ragged(length + 1)
-    letters = np.full(len(owner) + words.n_texts, START, np.uint8)
-    at = np.minimum(words.start[owner] + place, len(words.data) - 1)
-    letters[np.arange(len(owner)) + words.text[owner] + 1] = np.where(place == length[owner], BLANK, words.data[at])
-    sizes = np.bincount(words.text, length + 1, words.n_texts).astype(np.int64) + 1
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.string(), words.n_texts, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    data, at = text_bytes(texts)
+    # A place before each text for its start and one behind it for a blank.
+    begin = at[:-1] + 2 * np.arange(len(texts))
+    letters = np.full(len(data) + 2 * len(texts), BLANK, np.uint8)
+    inside = np.ones(len(letters), bool)
+    inside[begin] = inside[at[1:] + 2 * np.arange(len(texts)) + 1] = False
+    letters[inside] = LOWER[data]
+    blank = BLANKS[letters]
+    letters[blank] = BLANK
+    letters[begin] = START
+    kept = ~blank
+    kept[1:] |= kept[:-1]
+    kept[begin] = True
+    offsets = np.concatenate([[0], np.cumsum(np.add.reduceat(kept, begin, dtype=np.int64))]) if len(texts) else np.zeros(1)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters[kept])])
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -88,16 +100,18 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     The latest byte of the context comes first, the predicted byte last, so
     contexts that end alike are neighbours in order.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].astype(np.int64)
-    owner, place = _ragged(np.diff(offsets))
-    first = data[offsets[:-1] - offsets[0]][owner]
-    key = np.append(data[1:], BLANK)
-    key[offsets[1:] - offsets[0] - 1] = BLANK
-    for back in range(DEPTH):
-        letter = np.where(place < back, first, np.roll(data, back))
-        key |= letter << (8 * (DEPTH - back))
-    return owner, key
+    data, at = text_bytes(texts)
+    begin, size = at[:-1], np.diff(at)
+    padded = np.concatenate([np.zeros(DEPTH, np.uint8), data])
+    # Eight bytes at every place, read as one number whose highest byte is the latest.
+    key = np.ndarray(len(data), "<i8", padded, strides=(1,)) & -256
+    for place in range(DEPTH - 1):
+        here = begin[size > place]
+        before = (1 << 8 * (DEPTH - place)) - 256
+        key[here + place] = key[here + place] & ~before | data[here].astype(np.int64) * 0x01010101010101 & before
+    following = np.append(data[1:], np.uint8(BLANK))
+    following[at[1:][size > 0] - 1] = BLANK
+    return np.repeat(np.arange(len(size)), size), key | following
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,64 +123,138 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _block_lists(batches):
-    """Texts (id, train, text) in blocks, each followed by its distinct words and windows
-    and how often they occur in training."""
-    numbers = _blocks()
-    found, size = {True: ([], []), False: ([], [])}, 0
-    number = next(numbers)
+def _blocks(batches):
+    """Texts (id, train, text) in blocks, one row each."""
+    held, size = [], 0
 
-    def lists():
-        for word, (keys, counts) in found.items():
-            key, count = _merged(keys, counts)
-            keys.clear()
-            counts.clear()
-            yield from _rows(number, word=np.full(len(key), word), key=key, count=count)
+    def block():
+        rows = pa.Table.from_batches(held)
+        data, at = text_bytes(rows.column("text").combine_chunks())
+        return pa.RecordBatch.from_pylist([{
+            "block": uuid.uuid4().hex, "id": rows.column("id").to_numpy(), "train": rows.column("train").to_numpy(),
+            "size": np.diff(at), "text": _packed(data)}], pa.schema([
+                ("block", pa.string()), ("id", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
+                ("size", pa.list_(pa.int64())), ("text", pa.binary())]))
 
     for batch in batches:
         for i, j in slices(batch.column("text"), SLICE_BYTES):
-            part = batch.slice(i, j - i)
-            words = split_words(part.column("text"))
-            text = _joined(words)
-            yield from _rows(number, id=part.column("id"), train=part.column("train"), text=text)
-            train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int32)
-            for word, (owner, key) in ((True, _tokens(words)), (False, _windows(text))):
-                for into, x in zip(found[word], _merged([key], [train[owner]])):
-                    into.append(x)
-            size += len(words.data)
+            held.append(batch.slice(i, j - i))
+            size += len(text_bytes(held[-1].column("text"))[0])
             if size >= BLOCK_BYTES:
-                yield from lists()
-                number, size = next(numbers), 0
-    if found[True][0]:
-        yield from lists()
+                yield block()
+                held, size = [], 0
+    if held:
+        yield block()
 
 
-def _scored(texts: pa.Table, values: pa.Table) -> pa.Table:
-    """The sums over each text of a block, from the values of the block's words and windows."""
-    is_word = values.column("word").to_numpy()
-    known, score = (values.column(x).to_numpy() for x in ("known", "score"))
-    sorted_keys = {}
-    for word in (True, False):
-        rows = np.flatnonzero(is_word == word)
-        key = values.column("key").to_numpy()[rows]
-        order = np.argsort(key)
-        sorted_keys[word] = key[order], rows[order]
+def _read(size: np.ndarray, text: bytes) -> list[tuple[int, int, np.ndarray, np.ndarray, pa.Array]]:
+    """A block's texts in slices: from and to which text, text and key of each token, and the texts as the model reads them."""
+    data = _unpacked(text, np.uint8)
+    texts = pa.Array.from_buffers(pa.large_string(), len(size), [
+        None, pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int64)), pa.py_buffer(data)])
     out = []
+    for i, j in slices(texts, SLICE_BYTES):
+        part = texts.slice(i, j - i)
+        out.append((i, j, *_tokens(split_words(part)), _joined(part)))
+    return out
+
 
-    def total(word: bool, owner: np.ndarray, key: np.ndarray, n: int, *columns: np.ndarray) -> list[np.ndarray]:
-        order = np.argsort(key)  # lookups in order are several times faster
-        keys, rows = sorted_keys[word]
-        row, owner = rows[np.searchsorted(keys, key[order])], owner[order]
-        return [np.bincount(owner, x[row], n) for x in columns]
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and how often each occurs; sorts ``keys`` in place."""
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+    return keys[first], np.diff(first, append=len(keys))
 
-    text = texts.column("text").combine_chunks()
-    for i, j in slices(text, SLICE_BYTES):
-        part = text.slice(i, j - i)
-        owner, key = _tokens(split_words(part))
-        out.append([np.bincount(owner, minlength=j - i), *total(True, owner, key, j - i, known, score),
-                    *total(False, *_windows(part), j - i, score)])
-    n, known, base, score = (np.concatenate(x).astype(float) for x in zip(*out)) if out else [np.zeros(0)] * 4
-    return pa.table({"id": texts.column("id"), "train": texts.column("train"), "n": n, "known": known, "base": base, "score": score})
+
+def _listed(read: list, word: bool, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct words or windows in order, and how often each occurs in training."""
+    keys = np.empty(sum(len(key) if word else len(text_bytes(joined)[0]) for _, _, _, key, joined in read), np.int64)
+    # Those of training fill the array from its start, the others from its end.
+    first, last = 0, len(keys)
+    for i, j, owner, key, joined in read:
+        if not word:
+            owner, key = _windows(joined)
+        learn = train[i:j][owner]
+        n = np.count_nonzero(learn)
+        keys[first:first + n], keys[last - len(key) + n:last] = key[learn], key[~learn]
+        first, last = first + n, last - len(key) + n
+    (seen, count), (other, _) = _distinct(keys[:first]), _distinct(keys[first:])
+    return _merged([seen, other], [count, np.zeros(len(other), np.int64)]) if len(other) else (seen, count)
+
+
+def _dealt(key: np.ndarray, word: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys by part, and where each part begins.  Windows whose last two bytes of context are equal share one."""
+    part = key.astype(np.uint16) % PARTS if word else PART_OF_PAIR[(key >> 8 * (DEPTH - 1)).astype(np.uint16)]
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(PARTS + 1))
+
+
+def _lists(batches):
+    """For each block and part, the words and the windows that the block has there."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block, train, size, text = (batch.column(x)[row] for x in ("block", "train", "size", "text"))
+            read = _read(size.values.to_numpy(), text.as_py())
+            for word in (True, False):
+                key, count = _listed(read, word, train.values.to_numpy(zero_copy_only=False))
+                order, at = _dealt(key, word)
+                parts = np.flatnonzero(np.diff(at))
+                own = [order[at[p]:at[p + 1]] for p in parts]
+                n = len(parts)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block.as_py()] * n, pa.string()), pa.array([word] * n, pa.bool_()), pa.array(parts, pa.int32()),
+                    pa.array([_packed_steps(key[x]) for x in own], pa.binary()),
+                    pa.array([_packed(count[x]) for x in own], pa.binary())], ["block", "word", "part", "keys", "counts"])
+
+
+def _part(group: pa.Table) -> pa.Table:
+    """The lists of all blocks in one: distinct keys with their counts, and the places of each block's keys among them.
+
+    Adds how many tokens and distinct tokens training has, or, for windows, the
+    counts and log probabilities of the two-byte contexts.
+    """
+    word = group.column("word")[0].as_py()
+    lists = [_unpacked_steps(x.as_py()) for x in group.column("keys")]
+    key, count = _merged(lists, [_unpacked(x.as_py(), np.int64) for x in group.column("counts")])
+    tops = [] if word else _subtree(pa.table({"key": key, "count": count}), predict=False).slice(len(key)).select(
+        ["last", "node", "zeros", "ones", "total"]).group_by(["last", "node"]).aggregate(
+            [(x, "sum") for x in ("zeros", "ones", "total")]).rename_columns(["last", "node", "zeros", "ones", "total"]).to_pylist()
+    kinds = pa.struct([("last", pa.int32()), ("node", pa.int32()), *((x, pa.float64()) for x in ("zeros", "ones", "total"))])
+    return pa.table({
+        "word": [word], "part": pa.array([group.column("part")[0].as_py()], pa.int32()),
+        "keys": [_packed_steps(key)], "counts": [_packed(count)], "blocks": [group.column("block").to_pylist()],
+        "places": [[_packed_steps(np.searchsorted(key, x)) for x in lists]],
+        "tokens": [int(count.sum()) if word else 0], "known": [int(np.count_nonzero(count)) if word else 0],
+        "tops": pa.array([[x | {"node": int(x["node"])} for x in tops]], pa.list_(kinds))})
+
+
+def _scored(blocks: pa.Table, values: pa.Table) -> pa.Table:
+    """The sums over each text of a block, from the values of the block's words and windows.
+
+    ``base`` sums the logarithms of half more than each token's count.
+    """
+    ids, train, size = (blocks.column(x)[0].values for x in ("id", "train", "size"))
+    read = _read(size.to_numpy(), blocks.column("text")[0].as_py())
+    n, known, base, score = sums = np.zeros((4, len(ids)))
+    for word in (True, False):
+        keys, _ = _listed(read, word, np.ones(len(ids), bool))
+        order, at = _dealt(keys, word)
+        value = np.empty(len(keys), np.int64 if word else np.float32)
+        for row in np.flatnonzero(values.column("word").to_numpy() == word):
+            part = values.column("part")[row].as_py()
+            value[order[at[part]:at[part + 1]]] = _unpacked(values.column("values")[row].as_py(), value.dtype)
+        for i, j, owner, key, joined in read:
+            if not word:
+                owner, key = _windows(joined)
+            by_key = np.argsort(key)  # lookups in order are several times faster
+            x, owner = value[np.searchsorted(keys, key[by_key])], owner[by_key]
+            if word:
+                n[i:j] = np.bincount(owner, minlength=j - i)
+                known[i:j] = np.bincount(owner, x > 0, j - i)
+                base[i:j] = np.bincount(owner, np.log10(x + 0.5), j - i)
+            else:
+                score[i:j] = np.bincount(owner, x, j - i)
+    return pa.table({"id": ids, "train": train, **dict(zip(("n", "known", "base", "score"), sums))})
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -196,11 +284,12 @@ def _mixed(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, np.exp(own - np.log(2) - total)
 
 
-def _subtree(group: pa.Table) -> pa.Table:
-    """Contexts that share their last two bytes, from the longest to those two.
+def _subtree(group: pa.Table, predict: bool = True) -> pa.Table:
+    """The trees of some two-byte contexts, with all windows that end in these, from the longest contexts to those two bytes.
 
     Returns each window with its eight predictions, and for each decision the
-    counts and the log probability of the two-byte context.
+    counts and the log probability of the two-byte context.  Without ``predict``
+    the predictions stay 0.
     """
     key, count = group.column("key").to_numpy(), group.column("count").to_numpy().astype(float)
     order = np.argsort(key)
@@ -229,56 +318,70 @@ def _subtree(group: pa.Table) -> pa.Table:
             else:
                 total, share = own, np.ones(len(own))
             first = np.flatnonzero(edge)
+            if not predict:
+                continue
             guess = (np.where(bit, ones[here], zeros[here]) + 0.5) / (zeros + ones + 1)[here]
             mixes.append((share[here] * guess, 1 - share[here]))
-        tops.append((1 << level | (codes[first] & 255) >> (8 - level), zeros, ones, total))
+        tops.append((codes[first] >> 16 & 255, 1 << level | (codes[first] & 255) >> (8 - level), zeros, ones, total))
+        if not predict:
+            continue
         chance, rest = mixes.pop()
         for place in reversed(shorter):
             part, left = mixes.pop()
             chance, rest = chance[place] + rest[place] * part, rest[place] * left
         chances[:, level] = chance
-    node, zeros, ones, total = (np.concatenate(x) for x in zip(*tops))
+    last, node, zeros, ones, total = (np.concatenate(x) for x in zip(*tops))
     n, m = len(key), len(node)
     flat = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * 8), pa.array(chances.ravel()))
     return pa.table({
         "key": pa.concat_arrays([pa.array(key), pa.nulls(m, pa.int64())]),
         "chances": pa.concat_arrays([flat, pa.nulls(m, flat.type)]),
-        "last": pa.array(np.full(n + m, key[0] >> (8 * DEPTH) & 255, np.int32)),
+        "last": pa.array(np.concatenate([key >> (8 * DEPTH) & 255, last]).astype(np.int32)),
         **{name: pa.concat_arrays([pa.nulls(n, pa.float64()), pa.array(x.astype(float))])
            for name, x in (("node", node), ("zeros", zeros), ("ones", ones), ("total", total))}})
 
 
-def _window_scores(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored trees, and (key, score): log10 probability of each window's last
-    byte after the others."""
-    pair = F.shiftright("key", 8 * (DEPTH - 1))
-    trees = stored(windows.groupBy(pair.alias("pair")).applyInArrow(
-        _subtree, "key long, chances array<float>, last int, node double, zeros double, ones double, total double"), "trees")
+def _part_values(parts: DataFrame) -> DataFrame:
+    """For each block and part, the values of the block's keys there: training counts of
+    words, log10 probabilities of the last bytes of windows after the others."""
     # At most 256 * 255 rows: the decisions after each single byte.
-    tops = trees.where("node is not null").groupBy("last", "node").agg(
+    tops = parts.select(F.inline("tops")).groupBy("last", "node").agg(
         *[F.sum(x).alias(x) for x in ("zeros", "ones", "total")]).toPandas()
     one = np.zeros((4, 256, 256))
-    one[:3, tops["last"], tops["node"].astype(int)] = tops[["zeros", "ones", "total"]].to_numpy().T
+    one[:3, tops["last"], tops["node"]] = tops[["zeros", "ones", "total"]].to_numpy().T
     total, one[3] = _mixed(_estimate(one[0], one[1]), one[2])
     root = np.zeros((3, 256))
     root[:2] = one[:2].sum(1)
     root[2] = _mixed(_estimate(root[0], root[1]), total.sum(0))[1]
 
+    def scores(key: np.ndarray, count: np.ndarray) -> np.ndarray:
+        chances = _subtree(pa.table({"key": key, "count": count})).column("chances").slice(0, len(key))
+        chances = chances.combine_chunks().flatten().to_numpy().reshape(-1, 8)
+        symbol, last = key & 255, key >> (8 * DEPTH) & 255
+        score = np.zeros(len(key))
+        for level in range(8):
+            bit, node = symbol >> (7 - level) & 1, 1 << level | symbol >> (8 - level)
+            p = chances[:, level].astype(float)
+            for zeros, ones, share in ((x[last, node] for x in (one[0], one[1], one[3])), (x[node] for x in root)):
+                p = share * (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - share) * p
+            score += np.log10(p)
+        return score.astype(np.float32)
+
     def run(batches):
         for batch in batches:
-            key = batch.column("key").to_numpy()
-            symbol, last = key & 255, key >> (8 * DEPTH) & 255
-            chance = batch.column("chances").flatten().to_numpy().reshape(-1, 8).astype(float)
-            score = np.zeros(len(key))
-            for level in range(8):
-                bit, node = symbol >> (7 - level) & 1, 1 << level | symbol >> (8 - level)
-                p = chance[:, level]
-                for zeros, ones, share in ((x[last, node] for x in (one[0], one[1], one[3])), (x[node] for x in root)):
-                    p = share * (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - share) * p
-                score += np.log10(p)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(score)], ["key", "score"])
+            for row in range(batch.num_rows):
+                word, part, keys, counts, blocks, places = (batch.column(x)[row].as_py() for x in (
+                    "word", "part", "keys", "counts", "blocks", "places"))
+                value = _unpacked(counts, np.int64)
+                if not word:
+                    value = scores(_unpacked_steps(keys), value)
+                for block, place in zip(blocks, places):
+                    yield pa.RecordBatch.from_pylist(
+                        [{"block": block, "word": word, "part": part, "values": _packed(value[_unpacked_steps(place)])}],
+                        pa.schema([("block", pa.string()), ("word", pa.bool_()), ("part", pa.int32()), ("values", pa.binary())]))
 
-    return trees, trees.where("key is not null").select("key", "chances").mapInArrow(run, "key long, score double")
+    return parts.select("word", "part", "keys", "counts", "blocks", "places").mapInArrow(
+        run, "block string, word boolean, part int, values binary")
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -292,25 +395,14 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
                         F.col(text_col).alias("text"))
-    blocks = stored(texts.mapInArrow(_block_lists, BLOCKS), "blocks")
-    parts = blocks.where("key is not null")
-    tokens = stored(parts.where("word").groupBy("key").agg(F.sum("count").alias("seen")), "tokens")
-    total, known = tokens.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
-    total = total or 0
-    trees, chances = _window_scores(parts.where("not word").groupBy("key").agg(F.sum("count").alias("count")))
-    scores = stored(chances.select("key", F.col("score").cast("float").alias("score")), "window-scores")
-    discard(trees)
-    base = F.log10((F.col("seen") + 0.5) / (total + 0.5 * (known + 1)))
-    values = tokens.select(F.lit(True).alias("word"), "key", (F.col("seen") > 0).cast("float").alias("known"),
-                           base.cast("float").alias("score")).union(
-        scores.select(F.lit(False), "key", F.lit(0).cast("float"), "score"))
-    values = parts.select(F.col("block").alias("list"), "word", "key").join(values, ["word", "key"])
-    members = blocks.where("key is null").select("block", "id", "train", "text")
-    return members.groupBy("block").cogroup(values.groupBy("list")).applyInArrow(
+    blocks = stored(texts.mapInArrow(_blocks, BLOCKS), "blocks")
+    parts = stored(blocks.mapInArrow(_lists, LISTS).groupBy("word", "part").applyInArrow(_part, PART), "parts")
+    total, known = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    return blocks.groupBy("block").cogroup(_part_values(parts).groupBy("block")).applyInArrow(
         _scored, "id long, train boolean, n double, known double, base double, score double").select(
         F.col("id").alias(id_col), "train", F.col("n").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"), "score")
+        (F.col("base") - F.col("n") * math.log10(total + 0.5 * (known + 1))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
