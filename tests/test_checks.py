@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from wattwise.operators import netting
 from wattwise.operators.checks import audit_schedule, check_series, status_mismatch, validate
 from wattwise.operators.limits import battery_limits
 from wattwise.operators.netting import net_demand
@@ -156,3 +157,15 @@ def test_distinct_slots_are_counted_exactly_without_shuffling_each(spark, capsys
     assert {(r["scenario_id"], r["rule"]) for r in found.collect()} == {(i, "bad_slots") for i in (2, 3, 5, 6)}
     found.explain()
     assert "distinct slot" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("most", [1, 0])
+def test_net_demand_of_some_scenarios(spark, monkeypatch, most):
+    """Other scenarios' hours are left out before they are shuffled, unless the ids are too many to send."""
+    rows = [(s, role, role, k, float(s + k)) for s in (1, 2) for role in ("demand", "supply") for k in range(3)]
+    wanted = spark.createDataFrame([(2,)], "scenario_id long")
+    monkeypatch.setattr(netting, "MOST_SENT_IDS", most)
+    net = net_demand(spark.createDataFrame(rows, SERIES), wanted)
+    assert sorted(map(tuple, net.collect())) == [(2, 0, 0.0), (2, 1, 0.0), (2, 2, 0.0)]
+    plan = net._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.index("Aggregate") < plan.index("LeftSemi")) == bool(most)

@@ -133,3 +133,13 @@ def test_repaired_scenarios_include_the_valid_ones(spark, sf01):
     solved = plain["status"] == "optimal"
     assert same["unserved_mwh"][solved].to_numpy() == pytest.approx(plain["unserved_mwh"][solved].to_numpy(), rel=1e-6, abs=1e-9)
     assert repaired["filled_values"].drop(plain.index).sum() > 0
+
+
+def test_totals_of_a_schedule_are_combined_without_sorting(spark):
+    net = spark.createDataFrame([(1, 0, 5.0), (1, 1, -2.0), (2, 0, 3.0), (3, 0, 4.0)], "scenario_id long, slot int, net_mwh double")
+    schedule = spark.createDataFrame(
+        [(1, 1, 0, 1.0, "optimal"), (1, 2, 0, 1.5, "optimal"), (1, 1, 1, 0.0, "optimal"), (1, 2, 1, 0.0, "optimal"),
+         (2, 1, 0, 3.0, "time_limit")], "scenario_id long, battery_id int, slot int, discharge_mwh double, solve_status string")
+    totals = solve_job.schedule_totals(net, schedule)
+    assert sorted(map(tuple, totals.collect())) == [(1, 2.5, "optimal"), (2, 0.0, "time_limit")]
+    assert "Sort" not in totals._jdf.queryExecution().executedPlan().toString()

@@ -99,8 +99,7 @@ def prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None,
     issues = table("issues", lambda: validate(scenarios, series.drop("channel", "filled"), fleet.drop("origin")))
     valid = table("valid", lambda: scenarios.select("scenario_id").join(
         issues.select("scenario_id"), "scenario_id", "left_anti"))
-    # Net first (one row per scenario and slot), then keep valid scenarios.
-    net = table("net", lambda: net_demand(series).join(valid, "scenario_id", "left_semi"), write_solve_inputs)
+    net = table("net", lambda: net_demand(series, valid), write_solve_inputs)
     limits = table("limits", lambda: battery_limits(fleet.join(valid, "scenario_id", "left_semi")), write_solve_inputs)
     return Prepared(scenarios, series, fleet, issues, valid, net, limits)
 

@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators.fleet import dispatch_fleet
+from wattwise.operators.netting import net_demand
 from wattwise.operators.single import single_rule
 from wattwise.plans.prepare import finished, inputs_version, prepare, routing, shared_folder
 from wattwise.schemas import SCHEDULE_COLUMNS
 
 BUCKETS = 1024
 SCENARIOS_PER_CHUNK = 50_000
+SOLVE_STATUSES = ["optimal", "time_limit", "unproven"]
 
 
 def _bucket(col="scenario_id"):
@@ -88,7 +90,7 @@ def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repai
          .repartition("bucket").sortWithinPartitions("bucket")
          .write.mode("overwrite").parquet(f"{run.prepared}/{name}"))
 
-    write("net", p.net)
+    write("net", p.net if only is None else net_demand(p.series, p.valid.join(only, "scenario_id", "left_semi")))
     write("limits", p.limits)
     route = routing(run.inputs(spark, "limits"), run.inputs(spark, "net")).join(
         p.scenarios.select("scenario_id", "time_limit_s"), "scenario_id")
@@ -97,6 +99,24 @@ def _write_prepared(spark, data_dir, run: SolveRun, use_time_limits: bool, repai
     write("routing", route)
 
 
+def schedule_totals(net: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Unserved energy and solve status of each scenario with a schedule.
+
+    A status counts as its number in ``SOLVE_STATUSES``: Spark combines numbers in
+    hash tables, but would sort the whole schedule to combine texts.
+    """
+    statuses = F.array(*map(F.lit, SOLVE_STATUSES))
+    hours = schedule.select("scenario_id", "slot", "discharge_mwh", F.array_position(statuses, F.col("solve_status")).alias("status"))
+    return (hours.unionByName(net.select("scenario_id", "slot", "net_mwh"), allowMissingColumns=True)
+            .groupBy("scenario_id", "slot")
+            .agg(F.sum("net_mwh").alias("net_mwh"), F.sum("discharge_mwh").alias("delivered"), F.max("status").alias("status"))
+            .groupBy("scenario_id")
+            .agg(F.sum(F.greatest(F.lit(0.0), F.col("net_mwh") - F.col("delivered"))).alias("unserved_mwh"),
+                 F.max("status").alias("status"))
+            .where("status is not null")
+            .select("scenario_id", "unserved_mwh", F.get(statuses, (F.col("status") - 1).cast("int")).alias("solve_status")))
+
+
 def _solve_chunk(spark, run: SolveRun, lo: int, hi: int, chunk: int):
     def read(name):
         return (spark.read.parquet(f"{run.prepared}/{name}")
@@ -118,14 +138,7 @@ def _solve_chunk(spark, run: SolveRun, lo: int, hi: int, chunk: int):
     single.unionByName(fleet).write.mode("overwrite").parquet(sched_path)
 
     sched = spark.read.parquet(sched_path)
-    served = (sched.groupBy("scenario_id", "slot")
-              .agg(F.sum("discharge_mwh").alias("delivered"),
-                   F.first("solve_status").alias("solve_status")))
-    totals = (net.join(served, ["scenario_id", "slot"])
-              .groupBy("scenario_id")
-              .agg(F.sum(F.greatest(F.lit(0.0), F.col("net_mwh") - F.col("delivered")))
-                   .alias("unserved_mwh"),
-                   F.first("solve_status").alias("solve_status")))
+    totals = schedule_totals(net, sched)
     outcome = (route.join(totals, "scenario_id", "left")
                .select("scenario_id",
                        F.when(bad_limit, "bad_time_limit")
